@@ -46,6 +46,11 @@ def observed_timestamps(*columns: tuple[DataFrame, str | Column]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
+def compact_calendar_rows(timestamps: DataFrame) -> DataFrame:
+    """Legacy compact calendar rows for the keys of ``timestamps`` (column ``ts``)."""
+    return date_keys(timestamps, "ts").select(compact_calendar_columns("date_id", "_day"))
+
+
 def new_compact_calendar_rows(calendar: DataFrame, timestamps: DataFrame) -> DataFrame:
     """Legacy compact calendar rows for keys of ``timestamps`` (column ``ts``) not yet held."""
     fresh = date_keys(timestamps, "ts").join(calendar.select("date_id"), on="date_id", how="left_anti")

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ordermart.session import checkpoint_dir
+
 
 @dataclass(frozen=True)
 class DimensionSpec:
@@ -118,6 +120,7 @@ def assign_surrogate_ids(
     partitions. Only one row per partition reaches the offset computation,
     so no task ever holds the whole dimension.
     """
+    checkpoint_dir(rows.sparkSession)
     keys = [F.col(c).asc_nulls_first() for c in order]
     ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     ranged = ranged.withColumns(
