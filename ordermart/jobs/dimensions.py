@@ -11,6 +11,7 @@ from ordermart.jobs.inputs import (
     staged_increment_file,
     staged_increments,
     staged_snapshot,
+    valid_sql,
 )
 from ordermart.operators import dimensions as dims
 from ordermart.operators.dimensions import CATEGORY, CITY, CUSTOMER, ITEM, DimensionSpec
@@ -142,3 +143,67 @@ def city_dim_after_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
 def item_dim_after_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _after_catch_up(spark, tables_dir, ITEM)
 
+
+
+def _first_seen_sql(source: str, key: str, attrs: tuple[str, ...]) -> str:
+    order = ", ".join(["date_time", "id", *[f"{a} NULLS FIRST" for a in attrs]])
+    cols = ", ".join(attrs)
+    return f"""(
+    SELECT {key}, {cols} FROM (
+        SELECT {key}, {cols}, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rn FROM {source}
+    ) r WHERE rn = 1
+)"""
+
+
+_SNAPSHOT_VALID = f"(SELECT DISTINCT * FROM order_snapshot WHERE {valid_sql()})"
+
+
+def _batch_valid(date: str) -> str:
+    return (
+        f"(SELECT DISTINCT * FROM order_increments WHERE {valid_sql(with_status=True)} "
+        f"AND file_name LIKE '{date}%')"
+    )
+
+
+FIRST_SEEN_CUSTOMERS_SQL = "SELECT * FROM " + _first_seen_sql(_SNAPSHOT_VALID, CUSTOMER.key, CUSTOMER.attrs)
+FIRST_SEEN_ITEMS_SQL = "SELECT * FROM " + _first_seen_sql(_SNAPSHOT_VALID, ITEM.key, ITEM.attrs)
+FIRST_SEEN_CITIES_SQL = "SELECT * FROM " + _first_seen_sql(_SNAPSHOT_VALID, CITY.key, CITY.attrs)
+
+_CUSTOMER_PAIR_SQL = f"""
+WITH d AS {_first_seen_sql(_SNAPSHOT_VALID, CUSTOMER.key, CUSTOMER.attrs)},
+b AS {_first_seen_sql(_batch_valid(FIRST_INCREMENT_DATE), CUSTOMER.key, CUSTOMER.attrs)}"""
+
+CHANGED_CUSTOMERS_SQL = _CUSTOMER_PAIR_SQL + """
+SELECT b.* FROM b JOIN d USING (customer_id)
+WHERE d.first_name IS DISTINCT FROM b.first_name OR d.last_name IS DISTINCT FROM b.last_name
+   OR d.city_id IS DISTINCT FROM b.city_id"""
+
+CHANGED_CUSTOMERS_COMPAT_SQL = _CUSTOMER_PAIR_SQL + """
+SELECT b.* FROM b JOIN d USING (customer_id)
+WHERE d.first_name <> b.first_name OR d.last_name <> b.last_name OR d.city_id <> b.city_id"""
+
+UNSEEN_CUSTOMERS_SQL = _CUSTOMER_PAIR_SQL + """
+SELECT b.* FROM b WHERE customer_id NOT IN (SELECT customer_id FROM d)"""
+
+UPDATE_MATCHED_CUSTOMERS_SQL = _CUSTOMER_PAIR_SQL + """
+SELECT row_number() OVER (ORDER BY d.customer_id) AS id, d.customer_id,
+       CASE WHEN c.customer_id IS NULL THEN d.first_name ELSE c.first_name END AS first_name,
+       CASE WHEN c.customer_id IS NULL THEN d.last_name ELSE c.last_name END AS last_name,
+       CASE WHEN c.customer_id IS NULL THEN d.city_id ELSE c.city_id END AS city_id
+FROM d LEFT JOIN (
+    SELECT b.* FROM b JOIN d USING (customer_id)
+    WHERE d.first_name IS DISTINCT FROM b.first_name OR d.last_name IS DISTINCT FROM b.last_name
+       OR d.city_id IS DISTINCT FROM b.city_id
+) c USING (customer_id)"""
+
+ASSIGN_SURROGATE_IDS_SQL = _CUSTOMER_PAIR_SQL + """
+SELECT customer_id, row_number() OVER (ORDER BY customer_id) AS id FROM d
+UNION ALL
+SELECT customer_id, (SELECT count(*) FROM d) + row_number() OVER (ORDER BY customer_id) AS id
+FROM b WHERE customer_id NOT IN (SELECT customer_id FROM d)"""
+
+CHANGED_ITEMS_SQL = f"""
+WITH d AS {_first_seen_sql(_SNAPSHOT_VALID, ITEM.key, ITEM.attrs)},
+b AS {_first_seen_sql(_batch_valid(FIRST_INCREMENT_DATE), ITEM.key, ITEM.attrs)}
+SELECT item_id, d.item_name AS old_item_name, b.item_name AS new_item_name
+FROM b JOIN d USING (item_id) WHERE d.item_name IS DISTINCT FROM b.item_name"""

@@ -99,7 +99,8 @@ staged_snapshot AS (
     FROM order_snapshot WHERE {valid_sql()}
 )"""
 
-STAGED_INCREMENTS_SQL = f"""
+def staged_increments_sql(where: str = "business_date > DATE '2022-06-14'") -> str:
+    return f"""
 staged_increments AS (
     SELECT *, {date_id_sql('date_time')} AS date_id,
            CASE WHEN status = 'refunded' THEN -quantity ELSE quantity END AS quantity_signed,
@@ -108,9 +109,12 @@ staged_increments AS (
         SELECT DISTINCT *, CAST(strptime(left(file_name, 8), '%Y%m%d') AS DATE) AS business_date
         FROM order_increments WHERE {valid_sql(with_status=True)}
     ) d
-    WHERE business_date > DATE '2022-06-14'
+    WHERE {where}
 )"""
 
+
+STAGED_INCREMENTS_SQL = staged_increments_sql()
+
 BACKFILL_FACT_SQL = f"""
 backfill_fact AS (
     SELECT {date_id_sql('date_time')} AS date_id, item_id, customer_id, city_id, quantity, payment_amount
@@ -135,9 +139,14 @@ fact AS (
     FROM net_rows n JOIN key_owner o ON n.date_id = o.date_id AND n.business_date = o.business_date
 )"""
 
-FACT_CTES_SQL = "WITH " + ",".join(
-    [STAGED_SNAPSHOT_SQL, STAGED_INCREMENTS_SQL, BACKFILL_FACT_SQL, CAUGHT_UP_FACT_SQL]
-)
+def fact_ctes_sql(where: str = "business_date > DATE '2022-06-14'") -> str:
+    """CTEs ending in ``fact``: the backfill fact after loading the increments matching ``where``."""
+    return "WITH " + ",".join(
+        [STAGED_SNAPSHOT_SQL, staged_increments_sql(where), BACKFILL_FACT_SQL, CAUGHT_UP_FACT_SQL]
+    )
+
+
+FACT_CTES_SQL = fact_ctes_sql()
 BACKFILL_CTES_SQL = "WITH " + ",".join(
     [STAGED_SNAPSHOT_SQL, BACKFILL_FACT_SQL, "\nfact AS (SELECT * FROM backfill_fact)"]
 )
