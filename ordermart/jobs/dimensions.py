@@ -92,7 +92,7 @@ def assign_surrogate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _upsert_job(spark: SparkSession, tables_dir: str, spec: DimensionSpec, date: str) -> DataFrame:
     dim = backfilled_dimension(spark, tables_dir, spec)
-    return dims.upsert(dim, staged_increment_file(spark, tables_dir, date), spec)
+    return dims.upsert(dim, staged_increment_file(spark, tables_dir, date), spec)[0]
 
 
 def upsert_customers(spark: SparkSession, tables_dir: str) -> DataFrame:

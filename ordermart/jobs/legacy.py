@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.jobs.calendar import LEGACY_ORDER_LIMITS
 from ordermart.jobs.inputs import date_id_sql, valid_sql
+from ordermart.jobs.mart import new_warehouse
 from ordermart.operators import facts
 from ordermart.operators.quality import valid_rows
 from ordermart.operators.staging import stage_orders
+from ordermart.plans import legacy as plans_legacy
+from ordermart.plans.warehouse import LEGACY
 from ordermart.schemas import ACTIVITY_REQUIRED, LEGACY_NAME_LIMIT
 from ordermart.sources import tables
 
@@ -51,3 +55,64 @@ GROUP BY date_time, item_id, customer_id"""
 
 RESEARCH_SALES_SQL = _LEGACY_DAILY_SQL.format(price="", amount="amount")
 DAILY_SALES_SQL = _LEGACY_DAILY_SQL.format(price="CAST(NULL AS DECIMAL(10,2)) AS price,", amount="payment_amount")
+
+
+def _legacy_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {
+        "order": tables.order_snapshot(spark, tables_dir),
+        "activity": tables.activity_log(spark, tables_dir),
+        "research": tables.customer_research(spark, tables_dir),
+    }
+
+
+def stage_legacy_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stages the order, activity and research feeds; counts what was loaded and rejected."""
+    wh = new_warehouse(spark, "legacy-staging", LEGACY)
+    return plans_legacy.stage_feeds(wh, _legacy_feeds(spark, tables_dir), "snapshot")
+
+
+def legacy_multi_feed_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The legacy daily sales fact after rebuilding the legacy mart from three feeds."""
+    wh = new_warehouse(spark, "legacy", LEGACY)
+    feeds = _legacy_feeds(spark, tables_dir)
+    return plans_legacy.backfill(wh, feeds, tables.price_log(spark, tables_dir), "snapshot")
+
+
+def retype_legacy_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The legacy research staging table after its day key moves from an integer to a timestamp.
+
+    The feed's timestamp day is first written as the integer key the old
+    schema used (``yyyyMMdd``), then migrated back through its text, and the
+    staging table is rewritten under the new types.
+    """
+    wh = new_warehouse(spark, "retype", LEGACY)
+    research = tables.customer_research(spark, tables_dir)
+    old = research.withColumn("date_id", F.date_format("date_id", "yyyyMMdd").cast("int")).withColumn(
+        "city_id", F.col("city_id").cast("int")
+    )
+    migrated = plans_legacy.retype_columns(old, {"date_id": "timestamp_ntz", "city_id": "bigint"})
+    wh.ensure()
+    wh.overwrite("staging", "customer_research", migrated)
+    return wh.read("staging", "customer_research")
+
+
+STAGE_LEGACY_FEEDS_SQL = f"""
+SELECT 'order' AS feed,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM order_snapshot WHERE {valid_sql(LEGACY_NAME_LIMIT)})) AS staged_rows,
+       (SELECT count(*) FROM order_snapshot WHERE NOT ({valid_sql(LEGACY_NAME_LIMIT)})) AS quarantined_rows
+UNION ALL
+SELECT 'activity',
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM activity_log
+                              WHERE id IS NOT NULL AND date_time IS NOT NULL AND action_id IS NOT NULL
+                                AND customer_id IS NOT NULL)),
+       (SELECT count(*) FROM activity_log
+        WHERE id IS NULL OR date_time IS NULL OR action_id IS NULL OR customer_id IS NULL)
+UNION ALL
+SELECT 'research',
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_research
+                              WHERE id IS NOT NULL AND date_id IS NOT NULL AND category_id IS NOT NULL
+                                AND geo_id IS NOT NULL)),
+       (SELECT count(*) FROM customer_research
+        WHERE id IS NULL OR date_id IS NULL OR category_id IS NULL OR geo_id IS NULL)"""
+
+LEGACY_MULTI_FEED_BACKFILL_SQL = DAILY_SALES_SQL

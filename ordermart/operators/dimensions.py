@@ -16,7 +16,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ordermart.session import checkpoint_dir
 
@@ -106,35 +105,48 @@ def update_matched(
     )
 
 
-def assign_surrogate_ids(
+def number_rows(
     rows: DataFrame,
     order: Sequence[str],
-    start: int | Column = 0,
+    start: int = 0,
     id_col: str = "id",
-) -> DataFrame:
-    """Numbers rows ``start + 1, start + 2, ...`` in ascending ``order``, without gaps.
+) -> tuple[DataFrame, int]:
+    """Numbers rows ``start + 1, start + 2, ...`` in ascending ``order``; returns them and their count.
 
     The rows are range-partitioned and sorted within partitions, then
-    materialised with ``checkpoint`` (to the session's checkpoint directory)
+    materialised with ``checkpoint`` (to the session's checkpoint folder)
     so that the per-partition counts and the numbering see the same
-    partitions. Only one row per partition reaches the offset computation,
-    so no task ever holds the whole dimension.
+    partitions. Only one count per partition reaches the driver, so no task
+    ever holds the whole dimension.
     """
-    checkpoint_dir(rows.sparkSession)
+    spark = rows.sparkSession
+    checkpoint_dir(spark)
     keys = [F.col(c).asc_nulls_first() for c in order]
     ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     ranged = ranged.withColumns(
         {"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     ).checkpoint(eager=True)
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    base = start if isinstance(start, Column) else F.lit(start)
+    counts = sorted(ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, total = [], 0
+    for part, n in counts:
+        offsets.append((part, start + total))
+        total += n
+    offsets_df = spark.createDataFrame(offsets, "_part int, _offset bigint")
     # One offsets row per partition: a bounded broadcast.
-    numbered = ranged.join(F.broadcast(offsets), on="_part", how="inner")
+    numbered = ranged.join(F.broadcast(offsets_df), on="_part", how="inner")
     position = F.col("_row") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    new_id = (base.cast("bigint") + F.col("_offset") + position + F.lit(1)).alias(id_col)
-    return numbered.select(new_id, *[c for c in rows.columns if c != id_col])
+    new_id = (F.col("_offset") + position + F.lit(1)).alias(id_col)
+    return numbered.select(new_id, *[c for c in rows.columns if c != id_col]), total
+
+
+def assign_surrogate_ids(
+    rows: DataFrame,
+    order: Sequence[str],
+    start: int = 0,
+    id_col: str = "id",
+) -> DataFrame:
+    """Numbers rows ``start + 1, start + 2, ...`` in ascending ``order``, without gaps."""
+    return number_rows(rows, order, start, id_col)[0]
 
 
 def next_id_base(dim: DataFrame, id_col: str = "id") -> int:
@@ -148,18 +160,22 @@ def upsert(
     batch_rows: DataFrame,
     spec: DimensionSpec,
     null_safe: bool = True,
-) -> DataFrame:
+    next_id: int | None = None,
+) -> tuple[DataFrame, int]:
     """Type-1 upsert of one batch into a dimension; never deletes.
 
     Changed members take the batch's first-seen attributes in place and keep
-    their ids; unseen members are inserted with ids after the largest in use.
+    their ids; unseen members are inserted with ids from ``next_id`` on (by
+    default, after the largest in use). Returns the new dimension and the
+    next unused id.
     """
     incoming = first_seen(batch_rows, spec.key, spec.attrs)
     updated = update_matched(dim, incoming, spec.key, spec.attrs, null_safe)
     fresh = unseen_members(incoming, dim, spec.key)
-    numbered = assign_surrogate_ids(fresh, [spec.key], start=next_id_base(dim))
+    first = next_id if next_id is not None else next_id_base(dim) + 1
+    numbered, added = number_rows(fresh, [spec.key], start=first - 1)
     columns = ["id", spec.key, *spec.attrs]
-    return updated.select(columns).unionByName(numbered.select(columns))
+    return updated.select(columns).unionByName(numbered.select(columns)), first + added
 
 
 def latest_members(

@@ -17,16 +17,12 @@ from ordermart.functions import day_key
 from ordermart.operators import calendar, dimensions, facts, quality
 from ordermart.operators.dimensions import CITY, CUSTOMER, ITEM
 from ordermart.operators.staging import stage_orders
-from ordermart.plans.warehouse import Warehouse
+from ordermart.plans.warehouse import LoadInterrupted, Warehouse
 from ordermart.schemas import INCREMENT_FEED, ORDER_REQUIRED, ORDER_TEXT_LIMITS, STAGED_INCREMENT
 
 FACT = "f_sales"
 
 
-class LoadInterrupted(RuntimeError):
-    """A load stopped on request after a named step."""
-
-
 def _stop(step: str, stop_after: str | None) -> None:
     if stop_after == step:
         raise LoadInterrupted(f"stopped after {step}")
@@ -62,8 +58,10 @@ def backfill(
     """Rebuilds the whole star schema from one snapshot extract.
 
     Stages and quarantines the batch, empties the mart, then writes the
-    item, city and customer dimensions, the calendar and the line-grain
-    sales fact, and publishes the retention view. Returns the fact as stored.
+    item, city and customer dimensions (ids 1..n by key), the calendar and
+    the line-grain sales fact, and publishes the retention view. Every step
+    overwrites its table from the staged batch alone, so a rerun after a
+    failure at any point ends in the same mart. Returns the stored fact.
     """
     wh.ensure()
     wh.recover()
@@ -72,60 +70,80 @@ def backfill(
     staged = wh.read("staging", "user_order_log")
     _stop("staging", stop_after)
     wh.reset_mart()
+    next_ids = {}
     for spec in (ITEM, CITY, CUSTOMER):
         members = dimensions.first_seen(staged, spec.key, spec.attrs)
-        wh.overwrite("mart", spec.table, dimensions.assign_surrogate_ids(members, [spec.key]))
+        numbered, count = dimensions.number_rows(members, [spec.key])
+        wh.overwrite("mart", spec.table, numbered)
+        next_ids[spec.table] = count + 1
         _stop(spec.table, stop_after)
     wh.overwrite("mart", "d_calendar", calendar.calendar_rows(staged))
     _stop("d_calendar", stop_after)
-    first = wh.next_id(FACT)
-    wh.overwrite("mart", FACT, _with_fact_keys(facts.sales_lines(staged), first))
-    wh.advance_sequence(FACT, wh.read("mart", FACT))
+    wh.overwrite("mart", FACT, _with_fact_keys(facts.sales_lines(staged), wh.next_id(FACT)))
+    next_ids[FACT] = _next_after(wh.read("mart", FACT), wh.next_id(FACT))
+    wh.set_next_ids(next_ids)
     wh.publish_retention_view()
     return wh.read("mart", FACT)
 
 
+def _next_after(rows: DataFrame, floor: int) -> int:
+    top = rows.agg(F.max("id")).first()[0]
+    return max(floor, int(top or 0) + 1)
+
+
 def apply_increment(
     wh: Warehouse,
     rows: DataFrame,
     batch: str,
     business_date: _dt.date | str | None = None,
     stop_after: str | None = None,
+    prepare: bool = True,
 ) -> bool:
     """Loads one daily increment into the mart; returns whether it had loadable rows.
 
     Stages the batch (signing refunds), upserts the item, customer and city
     dimensions in that order, appends unseen calendar keys, and rewrites only
     the fact days the batch touches: the rows at its exact ``date_id`` values
-    are replaced by its net rows, other times of those days survive.
+    are replaced by its net rows, other times of those days survive. The
+    three dimensions and the fact are committed together, so a load stopped
+    part way is either finished by ``Warehouse.recover`` or not visible.
+    ``prepare=False`` skips the table and recovery checks when a caller has
+    already made them for a series of loads.
     """
-    wh.ensure()
-    wh.recover()
+    if prepare:
+        wh.ensure()
+        wh.recover()
     quarantine(wh, rows, batch)
     wh.overwrite("staging", "user_order_log", _staged(rows, business_date))
     staged = wh.read("staging", "user_order_log")
-    if staged.isEmpty():
+    keys = facts.batch_date_keys(staged)
+    # The touched days: a handful per batch, used for partition pruning. A
+    # batch without loadable rows touches none and changes nothing.
+    days = [r[0] for r in keys.select(day_key("date_id")).distinct().collect()]
+    if not days:
         return False
     _stop("staging", stop_after)
+    changes, next_ids = [], {}
     for spec in (ITEM, CUSTOMER, CITY):
-        wh.replace("mart", spec.table, dimensions.upsert(wh.read("mart", spec.table), staged, spec))
-        _stop(spec.table, stop_after)
-    wh.append("mart", "d_calendar", calendar.new_calendar_rows(wh.read("mart", "d_calendar"), staged))
-    _stop("d_calendar", stop_after)
+        new_dim, next_ids[spec.table] = dimensions.upsert(
+            wh.read("mart", spec.table), staged, spec, next_id=wh.next_id(spec.table)
+        )
+        changes.append(("mart", spec.table, new_dim, False))
 
-    keys = facts.batch_date_keys(staged)
-    # The touched days: a handful per batch, used for partition pruning.
-    days = [r[0] for r in keys.select(day_key("date_id")).distinct().collect()]
     current = wh.read("mart", FACT).filter(F.col("day_key").isin(days))
     survivors = facts.surviving_rows(current, keys)
-    added = _with_fact_keys(facts.net_sales(staged), wh.next_id(FACT))
+    first = wh.next_id(FACT)
+    added = _with_fact_keys(facts.net_sales(staged), first)
     columns = ["id", *facts.SALES_COLUMNS, "day_key"]
-    wh.replace("mart", FACT, survivors.select(columns).unionByName(added.select(columns)), partitions_only=True)
-    wh.advance_sequence(FACT, wh.spark.read.parquet(wh.work_path("mart", FACT)).select("id"))
+    changes.append(("mart", FACT, survivors.select(columns).unionByName(added.select(columns)), True))
+    # Calendar rows are only ever added, and a rerun adds only keys still
+    # missing, so the append needs no commit of its own.
+    wh.append("mart", "d_calendar", calendar.new_calendar_rows(wh.read("mart", "d_calendar"), staged))
+    _stop("d_calendar", stop_after)
+    wh.replace_all(changes, next_ids, ids_from_content={FACT: first}, stop_after=stop_after)
     return True
 
 
 def sales_fact(wh: Warehouse) -> DataFrame:
     """The stored sales fact with the report columns."""
     return wh.read("mart", FACT).select(facts.SALES_COLUMNS)
-

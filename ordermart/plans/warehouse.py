@@ -69,6 +69,10 @@ LEGACY_TABLES: dict[tuple[str, str], tuple[T.StructType, str | None]] = {
 RETENTION_VIEW = "f_customer_retention"
 
 
+class LoadInterrupted(RuntimeError):
+    """A load stopped on request after a named step."""
+
+
 class Warehouse:
     """The staging and mart tables of one warehouse folder."""
 
@@ -77,6 +81,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.layout = layout
         self.tables = LIVE_TABLES if layout == LIVE else LEGACY_TABLES
+        self._state: dict | None = None
 
     # -- locations -------------------------------------------------------
     def path(self, namespace: str, table: str) -> str:
@@ -85,12 +90,6 @@ class Warehouse:
     def work_path(self, namespace: str, table: str) -> str:
         return f"{self.root}/_work/{namespace}.{table}"
 
-    def _marker_path(self, namespace: str, table: str) -> str:
-        return f"{self.root}/_commits/{namespace}.{table}"
-
-    def _sequence_path(self, table: str) -> str:
-        return f"{self.root}/_sequences/{table}"
-
     def spec(self, namespace: str, table: str) -> tuple[T.StructType, str | None]:
         return self.tables[(namespace, table)]
 
@@ -150,62 +149,96 @@ class Warehouse:
         self._writer(data, partition, "append", dynamic=False).parquet(self.path(namespace, table))
 
     def replace(self, namespace: str, table: str, df: DataFrame, partitions_only: bool = False) -> None:
-        """Replaces a table (or the partitions in ``df``) with content derived from itself.
-
-        The content is written to a work table first; the work table stays
-        until the overwrite has succeeded, and a marker lets ``recover``
-        finish an interrupted overwrite.
+        """Replaces a table (or the partitions in ``df``) with content derived from itself."""
+        self.replace_all([(namespace, table, df, partitions_only)])
+
+    def replace_all(
+        self,
+        changes: list[tuple[str, str, DataFrame, bool]],
+        next_ids: dict[str, int] | None = None,
+        ids_from_content: dict[str, int] | None = None,
+        stop_after: str | None = None,
+    ) -> None:
+        """Replaces several tables as one commit.
+
+        Each new content is written to its work table first. Then a pending
+        commit listing every table is recorded, the tables are overwritten
+        from their work tables in the given order, and the commit is marked
+        done together with the updated id sequences. Work tables stay until
+        the next commit of their table, so ``recover`` can always finish an
+        interrupted commit. ``ids_from_content`` maps tables whose next id is
+        taken from the largest ``id`` written (at least the given floor).
+        ``stop_after`` stops the commit once the named table is overwritten,
+        leaving it pending for ``recover``.
         """
-        _, partition = self.spec(namespace, table)
-        work = self.work_path(namespace, table)
-        data = self._prepare(namespace, table, df)
-        self._writer(data, partition, "overwrite", dynamic=False).parquet(work)
-        self._mark(namespace, table, {"state": "pending", "partitions_only": partitions_only})
-        self._commit(namespace, table, partitions_only)
-
-    def _commit(self, namespace: str, table: str, partitions_only: bool) -> None:
-        schema, partition = self.spec(namespace, table)
-        work = self.spark.read.schema(schema).parquet(self.work_path(namespace, table))
-        writer = self._writer(work, partition, "overwrite", dynamic=partitions_only)
-        writer.parquet(self.path(namespace, table))
-        self._mark(namespace, table, {"state": "done"})
-
-    def _mark(self, namespace: str, table: str, state: dict) -> None:
-        record = self.spark.createDataFrame([(json.dumps(state),)], "value string")
-        record.coalesce(1).write.mode("overwrite").text(self._marker_path(namespace, table))
-
-    def _marker(self, namespace: str, table: str) -> dict | None:
-        try:
-            row = self.spark.read.text(self._marker_path(namespace, table)).first()
-        except AnalysisException:
-            return None
-        return json.loads(row[0]) if row else None
+        next_ids = dict(next_ids or {})
+        for namespace, table, df, _ in changes:
+            _, partition = self.spec(namespace, table)
+            data = self._prepare(namespace, table, df)
+            work = self.work_path(namespace, table)
+            self._writer(data, partition, "overwrite", dynamic=False).parquet(work)
+            if ids_from_content and table in ids_from_content:
+                top = self.spark.read.parquet(work).agg(F.max("id")).first()[0]
+                next_ids[table] = max(ids_from_content[table], int(top or 0) + 1)
+        state = self.state()
+        state["next_ids"].update(next_ids)
+        state["pending"] = [[ns, t, bool(p)] for ns, t, _, p in changes]
+        self._save_state(state)
+        self._finish(state, stop_after)
+
+    def _finish(self, state: dict, stop_after: str | None = None) -> None:
+        for namespace, table, partitions_only in state["pending"] or []:
+            schema, partition = self.spec(namespace, table)
+            work = self.spark.read.schema(schema).parquet(self.work_path(namespace, table))
+            writer = self._writer(work, partition, "overwrite", dynamic=partitions_only)
+            writer.parquet(self.path(namespace, table))
+            if stop_after == table:
+                raise LoadInterrupted(f"stopped after overwriting {namespace}.{table}")
+        state["pending"] = None
+        self._save_state(state)
+
+    # -- commit state and id sequences -----------------------------------
+    def _state_path(self) -> str:
+        return f"{self.root}/_state"
+
+    def state(self) -> dict:
+        """The warehouse's commit state: a pending commit, if any, and next surrogate ids."""
+        if self._state is None:
+            try:
+                row = self.spark.read.text(self._state_path()).first()
+                self._state = json.loads(row[0]) if row else None
+            except AnalysisException:
+                self._state = None
+            if self._state is None:
+                self._state = {"pending": None, "next_ids": {}}
+        return self._state
+
+    def _save_state(self, state: dict) -> None:
+        record = self.spark.createDataFrame([(json.dumps(state, sort_keys=True),)], "value string")
+        record.coalesce(1).write.mode("overwrite").text(self._state_path())
+        self._state = state
 
     def recover(self) -> list[str]:
-        """Finishes every overwrite that was interrupted after its work table was complete."""
-        finished = []
-        for namespace, table in self.tables:
-            marker = self._marker(namespace, table)
-            if marker and marker.get("state") == "pending":
-                self._commit(namespace, table, bool(marker.get("partitions_only")))
-                finished.append(f"{namespace}.{table}")
-        return finished
+        """Finishes a commit that was interrupted after its work tables were complete."""
+        state = self.state()
+        pending = [f"{ns}.{t}" for ns, t, _ in state["pending"] or []]
+        if pending:
+            self._finish(state)
+        return pending
 
-    # -- surrogate id sequences -----------------------------------------
     def next_id(self, table: str) -> int:
-        """The first unused surrogate id of a fact table (1 for a new one)."""
-        try:
-            row = self.spark.read.parquet(self._sequence_path(table)).first()
-        except AnalysisException:
-            return 1
-        return int(row[0]) if row else 1
-
-    def advance_sequence(self, table: str, used: DataFrame) -> None:
-        """Moves the sequence past the largest id in ``used`` (a column named ``id``)."""
-        top = used.agg(F.max("id")).first()[0]
-        nxt = max(self.next_id(table), int(top or 0) + 1)
-        record = self.spark.createDataFrame([(nxt,)], "next_id bigint")
-        record.coalesce(1).write.mode("overwrite").parquet(self._sequence_path(table))
+        """The first unused surrogate id of a table (1 for an empty one)."""
+        known = self.state()["next_ids"].get(table)
+        if known is not None:
+            return int(known)
+        namespace = next(ns for ns, t in self.tables if t == table)
+        top = self.read(namespace, table).agg(F.max("id")).first()[0]
+        return int(top or 0) + 1
+
+    def set_next_ids(self, next_ids: dict[str, int]) -> None:
+        state = self.state()
+        state["next_ids"].update(next_ids)
+        self._save_state(state)
 
     # -- lifecycle -------------------------------------------------------
     def _empty(self, namespace: str, table: str) -> DataFrame:
@@ -216,7 +249,7 @@ class Warehouse:
         """Creates every table of the layout empty, replacing any earlier one."""
         for namespace, table in self.tables:
             self.overwrite(namespace, table, self._empty(namespace, table))
-            self._mark(namespace, table, {"state": "done"})
+        self._save_state({"pending": None, "next_ids": {}})
 
     def ensure(self) -> None:
         """Creates the tables of the layout that do not exist yet."""
@@ -230,6 +263,9 @@ class Warehouse:
         ordered = [t for t in tables if t.startswith("f_")] + [t for t in tables if not t.startswith("f_")]
         for table in ordered:
             self.overwrite("mart", table, self._empty("mart", table))
+        state = self.state()
+        state["pending"] = None
+        self._save_state(state)
 
     def row_counts(self, namespace: str = "mart", names: Iterable[str] | None = None) -> DataFrame:
         """One row per table with its row count, computed in one job."""
