@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions import day_key
+from ordermart.functions import partition_key
 from ordermart.operators import calendar, dimensions, facts, quality
 from ordermart.operators.dimensions import CITY, CUSTOMER, ITEM
 from ordermart.plans.warehouse import LEGACY, Warehouse
@@ -72,11 +72,11 @@ def backfill(wh: Warehouse, feeds: dict[str, DataFrame], prices: DataFrame | Non
     if prices is not None:
         stamps.append((prices, "date_time"))
     wh.overwrite("mart", "d_calendar", calendar.compact_calendar_rows(calendar.observed_timestamps(*stamps)))
-    keyed = {"day_key": day_key("date_id")}
+    keyed = {"part_key": partition_key("date_id", wh.choose_fact_grain(orders))}
     wh.overwrite("mart", "f_daily_sales", facts.daily_sales(orders).withColumns(keyed))
     wh.overwrite("mart", "f_activity", facts.activity_clicks(activity).withColumns(keyed))
     wh.overwrite("mart", "f_research", facts.research_sales(orders).withColumns(keyed))
-    return wh.read("mart", "f_daily_sales").drop("day_key")
+    return wh.read("mart", "f_daily_sales").drop("part_key")
 
 
 def retype_columns(df: DataFrame, changes: dict[str, str]) -> DataFrame:

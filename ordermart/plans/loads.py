@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions import day_key
+from ordermart.functions import partition_key
 from ordermart.operators import calendar, dimensions, facts, quality
 from ordermart.operators.dimensions import CITY, CUSTOMER, ITEM
 from ordermart.operators.staging import stage_orders
@@ -41,10 +41,10 @@ def _staged(rows: DataFrame, business_date: _dt.date | str | None) -> DataFrame:
     return staged.withColumn("business_date", value).select(STAGED_INCREMENT.fieldNames())
 
 
-def _with_fact_keys(rows: DataFrame, first_id: int) -> DataFrame:
-    """Adds a unique surrogate ``id`` from ``first_id`` on, and the day partition."""
+def _with_fact_keys(rows: DataFrame, first_id: int, grain: str) -> DataFrame:
+    """Adds a unique surrogate ``id`` from ``first_id`` on, and the partition key."""
     return rows.withColumns(
-        {"id": F.lit(first_id) + F.monotonically_increasing_id(), "day_key": day_key("date_id")}
+        {"id": F.lit(first_id) + F.monotonically_increasing_id(), "part_key": partition_key("date_id", grain)}
     )
 
 
@@ -61,9 +61,9 @@ def backfill(
     item, city and customer dimensions (ids 1..n by key), the calendar and
     the line-grain sales fact, and publishes the retention view. Every step
     overwrites its table from the staged batch alone, so a rerun after a
-    failure at any point ends in the same mart. Returns the stored fact.
+    failure at any point ends in the same mart. Every table the load needs
+    is created by its own overwrite. Returns the stored fact.
     """
-    wh.ensure()
     wh.recover()
     quarantine(wh, snapshot, batch)
     wh.overwrite("staging", "user_order_log", _staged(snapshot, business_date))
@@ -79,7 +79,8 @@ def backfill(
         _stop(spec.table, stop_after)
     wh.overwrite("mart", "d_calendar", calendar.calendar_rows(staged))
     _stop("d_calendar", stop_after)
-    wh.overwrite("mart", FACT, _with_fact_keys(facts.sales_lines(staged), wh.next_id(FACT)))
+    grain = wh.choose_fact_grain(staged)
+    wh.overwrite("mart", FACT, _with_fact_keys(facts.sales_lines(staged), wh.next_id(FACT), grain))
     next_ids[FACT] = _next_after(wh.read("mart", FACT), wh.next_id(FACT))
     wh.set_next_ids(next_ids)
     wh.publish_retention_view()
@@ -103,7 +104,7 @@ def apply_increment(
 
     Stages the batch (signing refunds), upserts the item, customer and city
     dimensions in that order, appends unseen calendar keys, and rewrites only
-    the fact days the batch touches: the rows at its exact ``date_id`` values
+    the fact partitions the batch touches: the rows at its exact ``date_id`` values
     are replaced by its net rows, other times of those days survive. The
     three dimensions and the fact are committed together, so a load stopped
     part way is either finished by ``Warehouse.recover`` or not visible.
@@ -117,10 +118,11 @@ def apply_increment(
     wh.overwrite("staging", "user_order_log", _staged(rows, business_date))
     staged = wh.read("staging", "user_order_log")
     keys = facts.batch_date_keys(staged)
-    # The touched days: a handful per batch, used for partition pruning. A
-    # batch without loadable rows touches none and changes nothing.
-    days = [r[0] for r in keys.select(day_key("date_id")).distinct().collect()]
-    if not days:
+    # The touched partitions: a handful per batch, used for partition
+    # pruning. A batch without loadable rows touches none and changes nothing.
+    grain = wh.fact_grain()
+    parts = [r[0] for r in keys.select(partition_key("date_id", grain)).distinct().collect()]
+    if not parts:
         return False
     _stop("staging", stop_after)
     changes, next_ids = [], {}
@@ -130,11 +132,11 @@ def apply_increment(
         )
         changes.append(("mart", spec.table, new_dim, False))
 
-    current = wh.read("mart", FACT).filter(F.col("day_key").isin(days))
+    current = wh.read("mart", FACT).filter(F.col("part_key").isin(parts))
     survivors = facts.surviving_rows(current, keys)
     first = wh.next_id(FACT)
-    added = _with_fact_keys(facts.net_sales(staged), first)
-    columns = ["id", *facts.SALES_COLUMNS, "day_key"]
+    added = _with_fact_keys(facts.net_sales(staged), first, grain)
+    columns = ["id", *facts.SALES_COLUMNS, "part_key"]
     changes.append(("mart", FACT, survivors.select(columns).unionByName(added.select(columns)), True))
     # Calendar rows are only ever added, and a rerun adds only keys still
     # missing, so the append needs no commit of its own.

@@ -1,9 +1,13 @@
 """Parquet storage of the staging and mart namespaces.
 
 A warehouse is a folder with a ``staging`` and a ``mart`` namespace, one
-Parquet table per sub-folder. Facts are partitioned by day (``day_key``) so
-that a daily load rewrites only the days it touches; dimensions and the
-calendar are unpartitioned.
+Parquet table per sub-folder. Facts are partitioned by time (``part_key``,
+the day number of the partition's first day) so that a daily load rewrites
+only the partitions it touches; dimensions and the calendar are
+unpartitioned. The partition grain is chosen once, when the fact is first
+loaded: one partition per day when days are large enough to fill files of
+a useful size, otherwise one per month, so that small histories do not
+scatter into hundreds of tiny files.
 
 Parquet has no ``UPDATE`` or ``DELETE``, so every change that depends on a
 table's own content is written in two steps: the new content goes to a work
@@ -45,7 +49,7 @@ LIVE_TABLES: dict[tuple[str, str], tuple[T.StructType, str | None]] = {
     ("mart", "d_city"): (S.D_CITY, None),
     ("mart", "d_customer"): (S.D_CUSTOMER, None),
     ("mart", "d_calendar"): (S.D_CALENDAR, None),
-    ("mart", "f_sales"): (S.F_SALES, "day_key"),
+    ("mart", "f_sales"): (S.F_SALES, "part_key"),
 }
 
 LEGACY_TABLES: dict[tuple[str, str], tuple[T.StructType, str | None]] = {
@@ -61,13 +65,17 @@ LEGACY_TABLES: dict[tuple[str, str], tuple[T.StructType, str | None]] = {
     ("mart", "d_customer"): (S.D_CUSTOMER, None),
     ("mart", "d_category"): (S.D_CATEGORY, None),
     ("mart", "d_calendar"): (S.D_CALENDAR_COMPACT, None),
-    ("mart", "f_daily_sales"): (S.F_DAILY_SALES, "day_key"),
-    ("mart", "f_activity"): (S.F_ACTIVITY, "day_key"),
-    ("mart", "f_research"): (S.F_RESEARCH, "day_key"),
+    ("mart", "f_daily_sales"): (S.F_DAILY_SALES, "part_key"),
+    ("mart", "f_activity"): (S.F_ACTIVITY, "part_key"),
+    ("mart", "f_research"): (S.F_RESEARCH, "part_key"),
 }
 
 RETENTION_VIEW = "f_customer_retention"
 
+# Rows a day must hold on average before facts are partitioned by day; at
+# roughly 100 bytes a row this keeps day files around 100 MB and up.
+ROWS_PER_DAY_PARTITION = 1_000_000
+
 
 class LoadInterrupted(RuntimeError):
     """A load stopped on request after a named step."""
@@ -214,10 +222,19 @@ class Warehouse:
         return self._state
 
     def _save_state(self, state: dict) -> None:
-        record = self.spark.createDataFrame([(json.dumps(state, sort_keys=True),)], "value string")
-        record.coalesce(1).write.mode("overwrite").text(self._state_path())
+        record = self.spark.range(1).select(F.lit(json.dumps(state, sort_keys=True)).alias("value"))
+        record.write.mode("overwrite").text(self._state_path())
         self._state = state
 
+    def _state_exists(self) -> bool:
+        if self._state is not None:
+            return True
+        try:
+            self.spark.read.text(self._state_path())
+            return True
+        except AnalysisException:
+            return False
+
     def recover(self) -> list[str]:
         """Finishes a commit that was interrupted after its work tables were complete."""
         state = self.state()
@@ -226,6 +243,25 @@ class Warehouse:
             self._finish(state)
         return pending
 
+    def fact_grain(self) -> str:
+        """The fact partition grain recorded at the first load ("day" when unknown)."""
+        return self.state().get("fact_grain") or "day"
+
+    def choose_fact_grain(self, rows: DataFrame, ts: str = "date_time") -> str:
+        """Picks and records the fact partition grain from a first batch's size.
+
+        Day partitions when the batch holds at least ``ROWS_PER_DAY_PARTITION``
+        rows per distinct day, else month partitions. One aggregate job.
+        """
+        stats = rows.agg(
+            F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(F.to_date(ts)).alias("days")
+        ).first()
+        per_day = (stats["rows"] or 0) / max(stats["days"] or 0, 1)
+        grain = "day" if per_day >= ROWS_PER_DAY_PARTITION else "month"
+        # Recorded with the next state save, which ends the load.
+        self.state()["fact_grain"] = grain
+        return grain
+
     def next_id(self, table: str) -> int:
         """The first unused surrogate id of a table (1 for an empty one)."""
         known = self.state()["next_ids"].get(table)
@@ -253,6 +289,8 @@ class Warehouse:
 
     def ensure(self) -> None:
         """Creates the tables of the layout that do not exist yet."""
+        if self._state_exists():
+            return
         for namespace, table in self.tables:
             if not self.exists(namespace, table):
                 self.overwrite(namespace, table, self._empty(namespace, table))
@@ -264,8 +302,9 @@ class Warehouse:
         for table in ordered:
             self.overwrite("mart", table, self._empty("mart", table))
         state = self.state()
-        state["pending"] = None
-        self._save_state(state)
+        if state["pending"]:
+            state["pending"] = None
+            self._save_state(state)
 
     def row_counts(self, namespace: str = "mart", names: Iterable[str] | None = None) -> DataFrame:
         """One row per table with its row count, computed in one job."""

@@ -189,7 +189,7 @@ F_SALES = struct(
     ("city_id", LONG),
     ("quantity", LONG),
     ("payment_amount", MONEY),
-    ("day_key", LONG),
+    ("part_key", LONG),
 )
 
 F_DAILY_SALES = struct(
@@ -199,10 +199,10 @@ F_DAILY_SALES = struct(
     ("price", MONEY),
     ("quantity", LONG),
     ("payment_amount", MONEY),
-    ("day_key", LONG),
+    ("part_key", LONG),
 )
 F_ACTIVITY = struct(
-    ("activity_id", LONG), ("date_id", LONG), ("click_number", LONG), ("day_key", LONG)
+    ("activity_id", LONG), ("date_id", LONG), ("click_number", LONG), ("part_key", LONG)
 )
 F_RESEARCH = struct(
     ("date_id", LONG),
@@ -210,7 +210,7 @@ F_RESEARCH = struct(
     ("customer_id", LONG),
     ("quantity", LONG),
     ("amount", MONEY),
-    ("day_key", LONG),
+    ("part_key", LONG),
 )
 
 RETENTION = T.StructType(
