@@ -19,9 +19,19 @@ def _col(c: str | Column) -> Column:
 
 
 def date_id(ts: str | Column) -> Column:
-    """Whole epoch seconds of a ``timestamp_ntz``, fraction rounded half to even."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
-    seconds = micros.cast("decimal(20,0)") / F.lit(1000000)
+    """Whole epoch seconds of a ``timestamp_ntz``, fraction rounded half to even.
+
+    Built from the timestamp's own fields (day number, hour, minute and the
+    exact seconds with their fraction), so no time zone is ever applied,
+    not even for local times that a daylight-saving change skips.
+    """
+    t = _col(ts)
+    whole = (
+        F.unix_date(F.to_date(t)).cast("bigint") * SECONDS_PER_DAY
+        + F.hour(t).cast("bigint") * 3600
+        + F.minute(t).cast("bigint") * 60
+    )
+    seconds = whole.cast("decimal(20,0)") + F.extract(F.lit("SECOND"), t)
     return F.bround(seconds, 0).cast("bigint")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +23,21 @@ def staged_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage_orders(tables.order_snapshot(spark, tables_dir))
 
 
+def next_day(date: str) -> str:
+    """The ``YYYYMMDD`` day after ``date``."""
+    day = _dt.datetime.strptime(date, "%Y%m%d").date() + _dt.timedelta(days=1)
+    return day.strftime("%Y%m%d")
+
+
 def pending_increments(spark: SparkSession, tables_dir: str, after: str = SNAPSHOT_DATE) -> DataFrame:
-    """Increment rows of every file dated after ``after`` (``YYYYMMDD``)."""
-    rows = tables.order_increments(spark, tables_dir).withColumn("business_date", business_date("file_name"))
-    cutoff = F.to_date(F.lit(after), "yyyyMMdd")
-    return rows.filter(F.col("business_date") > cutoff)
+    """Increment rows of every file dated after ``after`` (``YYYYMMDD``).
+
+    File names start with their date, so the plain name comparison is pushed
+    into the Parquet scan; the business-date test then holds exactly.
+    """
+    rows = tables.order_increments(spark, tables_dir).filter(F.col("file_name") >= F.lit(next_day(after)))
+    rows = rows.withColumn("business_date", business_date("file_name"))
+    return rows.filter(F.col("business_date") > F.to_date(F.lit(after), "yyyyMMdd"))
 
 
 def staged_increments(spark: SparkSession, tables_dir: str, after: str = SNAPSHOT_DATE) -> DataFrame:

@@ -21,7 +21,8 @@ def test_date_id_rounds_half_to_even(spark):
 
 
 def test_keys_ignore_the_session_time_zone(spark):
-    stamps = ["2022-06-13 00:00:00", "2202-06-13 00:00:01.5"]
+    # The second time does not exist in New York (clocks jump from 2:00 to 3:00).
+    stamps = ["2022-06-13 00:00:00", "2022-03-13 02:30:00", "2202-06-13 00:00:01.5"]
     utc = _keys(spark, stamps)
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
@@ -30,7 +31,8 @@ def test_keys_ignore_the_session_time_zone(spark):
         assert week == dt.date(2022, 6, 13)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert utc[1] > 2**32
+    assert utc[1] == 1647138600
+    assert utc[2] > 2**32
 
 
 def test_calendar_row_for_new_years_day(spark):
