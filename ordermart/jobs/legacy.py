@@ -116,3 +116,8 @@ SELECT 'research',
         WHERE id IS NULL OR date_id IS NULL OR category_id IS NULL OR geo_id IS NULL)"""
 
 LEGACY_MULTI_FEED_BACKFILL_SQL = DAILY_SALES_SQL
+
+# The migration restores the feed: research days are at midnight, so the
+# day key round trip loses nothing.
+RETYPE_LEGACY_COLUMNS_SQL = """
+SELECT id, date_id, city_id, category_id, geo_id, sales_qty, sales_amt FROM customer_research"""

@@ -16,20 +16,18 @@ RECOMMENDED_CONF = {
 }
 
 
-class MissingCheckpointDir(RuntimeError):
-    """The session names no shared checkpoint folder for work tables."""
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Work tables, stream checkpoints and warehouses created by the jobs live
     under it, so every executor can reach them and they survive the loss of
-    any one machine.
+    any one machine. When the session names none, a folder inside the
+    session's warehouse location (``spark.sql.warehouse.dir``, shared by
+    definition) is used and set as the checkpoint folder.
     """
     found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        raise MissingCheckpointDir("set spark.checkpoint.dir to a folder shared by the cluster")
+        found = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ordermart_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(found)
     return found.rstrip("/")
