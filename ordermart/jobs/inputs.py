@@ -73,8 +73,8 @@ def caught_up_fact(spark: SparkSession, tables_dir: str, after: str = SNAPSHOT_D
     return facts.fact_after_batches(backfill_fact(spark, tables_dir), net, keys, "business_date")
 
 
-# Reference SQL (DuckDB dialect) over the feed tables registered as views
-# under their names. The jobs' tests compare each job with the SQL built
+# Independent SQL (DuckDB dialect) over the feed tables registered as views
+# under their names. The tests compare each job with the SQL built
 # from these fragments.
 
 
