@@ -41,13 +41,8 @@ def pending_increments(spark: SparkSession, tables_dir: str, after: str = SNAPSH
 
 
 def staged_increments(spark: SparkSession, tables_dir: str, after: str = SNAPSHOT_DATE) -> DataFrame:
-    """Loadable rows of every pending increment file, each file de-duplicated on its own.
-
-    Rows are hash-partitioned by file and sales grain before de-duplication,
-    so the net-sales aggregate that follows needs no second shuffle.
-    """
-    rows = pending_increments(spark, tables_dir, after)
-    return stage_orders(rows, dedupe_within=("business_date", *facts.GRAIN))
+    """Loadable rows of every pending increment file, each file de-duplicated on its own."""
+    return stage_orders(pending_increments(spark, tables_dir, after))
 
 
 def staged_increment_file(spark: SparkSession, tables_dir: str, date: str) -> DataFrame:

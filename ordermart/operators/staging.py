@@ -39,18 +39,15 @@ def with_business_date(df: DataFrame, file_col: str = "file_name") -> DataFrame:
 def stage_orders(
     df: DataFrame,
     text_limits: Mapping[str, int] = ORDER_TEXT_LIMITS,
-    dedupe_within: tuple[str, ...] = (),
 ) -> DataFrame:
     """The loadable rows of an order batch, ready for the staging table.
 
     Keeps the valid rows, drops exact copies, fills the default status and
-    derives the signed measures. Text is never trimmed or normalised. When
-    ``dedupe_within`` names columns (such as the batch and time key), the
-    rows are first hash-partitioned by them so that de-duplication and any
-    later aggregation on the same columns share one shuffle.
+    derives the signed measures. Text is never trimmed or normalised.
+    De-duplication shuffles on whole rows, which differ in their line id,
+    so even a customer, item and time holding a large share of the batch is
+    spread over all tasks; later aggregates then start with a partial step.
     """
     rows = valid_rows(df, ORDER_REQUIRED, text_limits)
-    if dedupe_within:
-        rows = rows.repartition(*dedupe_within)
     rows = rows.dropDuplicates()
     return with_signed_measures(with_default_status(rows))

@@ -133,10 +133,14 @@ class Warehouse:
              for f in schema.fields]
         )
         if partition:
-            # Range-partition by the partition column and the fact key, so
-            # each task writes a few contiguous days and a hot day is split
-            # over several tasks instead of landing in one.
-            out = out.repartitionByRange(F.col(partition), F.col(schema.fieldNames()[0]))
+            # Range-partition by the partition column, then by columns that
+            # end in a unique one, so each task writes a few contiguous
+            # partitions and even a single hot timestamp is split over
+            # several tasks.
+            tail = [c for c in ("date_id", "id") if c in present] or [
+                c for c in schema.fieldNames() if c != partition
+            ]
+            out = out.repartitionByRange(F.col(partition), *[F.col(c) for c in tail])
         return out
 
     def overwrite(self, namespace: str, table: str, df: DataFrame) -> None:
