@@ -155,19 +155,32 @@ def next_id_base(dim: DataFrame, id_col: str = "id") -> int:
     return int(top or 0)
 
 
-def upsert(
+@dataclass(frozen=True)
+class Upsert:
+    """A planned dimension upsert: the new table, the next free id and what changes."""
+
+    table: DataFrame
+    next_id: int
+    added: int
+    changed: DataFrame
+
+    def is_noop(self) -> bool:
+        """True when the batch adds no member and changes none (one small job)."""
+        return self.added == 0 and self.changed.isEmpty()
+
+
+def plan_upsert(
     dim: DataFrame,
     batch_rows: DataFrame,
     spec: DimensionSpec,
     null_safe: bool = True,
     next_id: int | None = None,
-) -> tuple[DataFrame, int]:
+) -> Upsert:
     """Type-1 upsert of one batch into a dimension; never deletes.
 
     Changed members take the batch's first-seen attributes in place and keep
     their ids; unseen members are inserted with ids from ``next_id`` on (by
-    default, after the largest in use). Returns the new dimension and the
-    next unused id.
+    default, after the largest in use).
     """
     incoming = first_seen(batch_rows, spec.key, spec.attrs)
     updated = update_matched(dim, incoming, spec.key, spec.attrs, null_safe)
@@ -175,7 +188,21 @@ def upsert(
     first = next_id if next_id is not None else next_id_base(dim) + 1
     numbered, added = number_rows(fresh, [spec.key], start=first - 1)
     columns = ["id", spec.key, *spec.attrs]
-    return updated.select(columns).unionByName(numbered.select(columns)), first + added
+    table = updated.select(columns).unionByName(numbered.select(columns))
+    changed = changed_members(dim, incoming, spec.key, spec.attrs, null_safe)
+    return Upsert(table, first + added, added, changed)
+
+
+def upsert(
+    dim: DataFrame,
+    batch_rows: DataFrame,
+    spec: DimensionSpec,
+    null_safe: bool = True,
+    next_id: int | None = None,
+) -> tuple[DataFrame, int]:
+    """The dimension after a Type-1 upsert of one batch, and the next unused id."""
+    planned = plan_upsert(dim, batch_rows, spec, null_safe, next_id)
+    return planned.table, planned.next_id
 
 
 def latest_members(

@@ -127,10 +127,11 @@ def apply_increment(
     _stop("staging", stop_after)
     changes, next_ids = [], {}
     for spec in (ITEM, CUSTOMER, CITY):
-        new_dim, next_ids[spec.table] = dimensions.upsert(
-            wh.read("mart", spec.table), staged, spec, next_id=wh.next_id(spec.table)
-        )
-        changes.append(("mart", spec.table, new_dim, False))
+        planned = dimensions.plan_upsert(wh.read("mart", spec.table), staged, spec, next_id=wh.next_id(spec.table))
+        # A dimension the batch neither extends nor changes is left as it is.
+        if not planned.is_noop():
+            next_ids[spec.table] = planned.next_id
+            changes.append(("mart", spec.table, planned.table, False))
 
     current = wh.read("mart", FACT).filter(F.col("part_key").isin(parts))
     survivors = facts.surviving_rows(current, keys)
