@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ordermart.functions import partition_key
 from ordermart.operators import calendar, dimensions, facts, quality
 from ordermart.operators.dimensions import CITY, CUSTOMER, ITEM
+from ordermart.plans import loads
 from ordermart.plans.warehouse import LEGACY, Warehouse
 from ordermart.schemas import (
     ACTIVITY_REQUIRED,
@@ -72,10 +73,22 @@ def backfill(wh: Warehouse, feeds: dict[str, DataFrame], prices: DataFrame | Non
     if prices is not None:
         stamps.append((prices, "date_time"))
     wh.overwrite("mart", "d_calendar", calendar.compact_calendar_rows(calendar.observed_timestamps(*stamps)))
-    keyed = {"part_key": partition_key("date_id", wh.choose_fact_grain(orders))}
-    wh.overwrite("mart", "f_daily_sales", facts.daily_sales(orders).withColumns(keyed))
-    wh.overwrite("mart", "f_activity", facts.activity_clicks(activity).withColumns(keyed))
-    wh.overwrite("mart", "f_research", facts.research_sales(orders).withColumns(keyed))
+    grain = wh.choose_fact_grain(orders)
+    keyed = {"part_key": partition_key("date_id", grain)}
+    order_keys = facts.batch_date_keys(orders)
+    activity_keys = facts.batch_date_keys(activity)
+    order_parts = loads.touched_partitions(order_keys, grain)
+    activity_parts = loads.touched_partitions(activity_keys, grain)
+    # Each fact replaces its rows at the batch's keys, as a reload would; the
+    # three are committed together.
+    wh.replace_all([
+        loads.fact_replacement(wh, "f_daily_sales", facts.daily_sales(orders).withColumns(keyed),
+                               order_keys, order_parts),
+        loads.fact_replacement(wh, "f_activity", facts.activity_clicks(activity).withColumns(keyed),
+                               activity_keys, activity_parts),
+        loads.fact_replacement(wh, "f_research", facts.research_sales(orders).withColumns(keyed),
+                               order_keys, order_parts),
+    ])
     return wh.read("mart", "f_daily_sales").drop("part_key")
 
 

@@ -121,7 +121,7 @@ def apply_increment(
     # The touched partitions: a handful per batch, used for partition
     # pruning. A batch without loadable rows touches none and changes nothing.
     grain = wh.fact_grain()
-    parts = [r[0] for r in keys.select(partition_key("date_id", grain)).distinct().collect()]
+    parts = touched_partitions(keys, grain)
     if not parts:
         return False
     _stop("staging", stop_after)
@@ -133,12 +133,9 @@ def apply_increment(
             next_ids[spec.table] = planned.next_id
             changes.append(("mart", spec.table, planned.table, False))
 
-    current = wh.read("mart", FACT).filter(F.col("part_key").isin(parts))
-    survivors = facts.surviving_rows(current, keys)
     first = wh.next_id(FACT)
     added = _with_fact_keys(facts.net_sales(staged), first, grain)
-    columns = ["id", *facts.SALES_COLUMNS, "part_key"]
-    changes.append(("mart", FACT, survivors.select(columns).unionByName(added.select(columns)), True))
+    changes.append(fact_replacement(wh, FACT, added, keys, parts))
     # Calendar rows are only ever added, and a rerun adds only keys still
     # missing, so the append needs no commit of its own.
     wh.append("mart", "d_calendar", calendar.new_calendar_rows(wh.read("mart", "d_calendar"), staged))
@@ -147,6 +144,28 @@ def apply_increment(
     return True
 
 
+def fact_replacement(
+    wh: Warehouse, table: str, rows: DataFrame, keys: DataFrame, parts: list[int]
+) -> tuple[str, str, DataFrame, bool]:
+    """The change that replaces a fact's rows at the batch ``keys`` by ``rows``.
+
+    Only the partitions in ``parts`` (those holding the keys) are read and
+    rewritten: their rows at other ``date_id`` values survive, and rows at
+    the batch's keys give way to ``rows``. The result is meant for
+    ``Warehouse.replace_all`` with partition overwrite.
+    """
+    schema, _ = wh.spec("mart", table)
+    columns = schema.fieldNames()
+    current = wh.read("mart", table).filter(F.col("part_key").isin(parts))
+    survivors = facts.surviving_rows(current, keys)
+    return ("mart", table, survivors.select(columns).unionByName(rows.select(columns)), True)
+
+
+def touched_partitions(keys: DataFrame, grain: str) -> list[int]:
+    """The fact partitions holding a batch's keys; a handful per daily batch."""
+    return [r[0] for r in keys.select(partition_key("date_id", grain)).distinct().collect()]
+
+
 def sales_fact(wh: Warehouse) -> DataFrame:
     """The stored sales fact with the report columns."""
     return wh.read("mart", FACT).select(facts.SALES_COLUMNS)
