@@ -157,40 +157,42 @@ def next_id_base(dim: DataFrame, id_col: str = "id") -> int:
 
 @dataclass(frozen=True)
 class Upsert:
-    """A planned dimension upsert: the new table, the next free id and what changes."""
+    """A planned Type-1 upsert of one batch into a dimension; nothing runs until asked."""
 
-    table: DataFrame
-    next_id: int
-    added: int
-    changed: DataFrame
+    dim: DataFrame
+    spec: DimensionSpec
+    incoming: DataFrame
+    null_safe: bool
+
+    def changed(self) -> DataFrame:
+        return changed_members(self.dim, self.incoming, self.spec.key, self.spec.attrs, self.null_safe)
+
+    def fresh(self) -> DataFrame:
+        return unseen_members(self.incoming, self.dim, self.spec.key)
 
     def is_noop(self) -> bool:
         """True when the batch adds no member and changes none (one small job)."""
-        return self.added == 0 and self.changed.isEmpty()
+        key = self.spec.key
+        return self.fresh().select(key).unionByName(self.changed().select(key)).isEmpty()
 
+    def apply(self, next_id: int | None = None) -> tuple[DataFrame, int]:
+        """The new dimension and the next unused id.
 
-def plan_upsert(
-    dim: DataFrame,
-    batch_rows: DataFrame,
-    spec: DimensionSpec,
-    null_safe: bool = True,
-    next_id: int | None = None,
-) -> Upsert:
-    """Type-1 upsert of one batch into a dimension; never deletes.
+        Changed members take the batch's first-seen attributes in place and
+        keep their ids; unseen members get ids from ``next_id`` on (by
+        default, after the largest in use).
+        """
+        key, attrs = self.spec.key, self.spec.attrs
+        updated = update_matched(self.dim, self.incoming, key, attrs, self.null_safe)
+        first = next_id if next_id is not None else next_id_base(self.dim) + 1
+        numbered, added = number_rows(self.fresh(), [key], start=first - 1)
+        columns = ["id", key, *attrs]
+        return updated.select(columns).unionByName(numbered.select(columns)), first + added
 
-    Changed members take the batch's first-seen attributes in place and keep
-    their ids; unseen members are inserted with ids from ``next_id`` on (by
-    default, after the largest in use).
-    """
-    incoming = first_seen(batch_rows, spec.key, spec.attrs)
-    updated = update_matched(dim, incoming, spec.key, spec.attrs, null_safe)
-    fresh = unseen_members(incoming, dim, spec.key)
-    first = next_id if next_id is not None else next_id_base(dim) + 1
-    numbered, added = number_rows(fresh, [spec.key], start=first - 1)
-    columns = ["id", spec.key, *spec.attrs]
-    table = updated.select(columns).unionByName(numbered.select(columns))
-    changed = changed_members(dim, incoming, spec.key, spec.attrs, null_safe)
-    return Upsert(table, first + added, added, changed)
+
+def plan_upsert(dim: DataFrame, batch_rows: DataFrame, spec: DimensionSpec, null_safe: bool = True) -> Upsert:
+    """Plans the Type-1 upsert of a batch: its first-seen members against the dimension."""
+    return Upsert(dim, spec, first_seen(batch_rows, spec.key, spec.attrs), null_safe)
 
 
 def upsert(
@@ -200,9 +202,11 @@ def upsert(
     null_safe: bool = True,
     next_id: int | None = None,
 ) -> tuple[DataFrame, int]:
-    """The dimension after a Type-1 upsert of one batch, and the next unused id."""
-    planned = plan_upsert(dim, batch_rows, spec, null_safe, next_id)
-    return planned.table, planned.next_id
+    """Type-1 upsert of one batch into a dimension; never deletes.
+
+    Returns the new dimension and the next unused id.
+    """
+    return plan_upsert(dim, batch_rows, spec, null_safe).apply(next_id)
 
 
 def latest_members(

@@ -99,6 +99,7 @@ def apply_increment(
     business_date: _dt.date | str | None = None,
     stop_after: str | None = None,
     prepare: bool = True,
+    quarantined: bool = False,
 ) -> bool:
     """Loads one daily increment into the mart; returns whether it had loadable rows.
 
@@ -108,13 +109,15 @@ def apply_increment(
     are replaced by its net rows, other times of those days survive. The
     three dimensions and the fact are committed together, so a load stopped
     part way is either finished by ``Warehouse.recover`` or not visible.
-    ``prepare=False`` skips the table and recovery checks when a caller has
-    already made them for a series of loads.
+    ``prepare=False`` skips the table and recovery checks, and
+    ``quarantined=True`` the quarantine write, when a caller has already
+    done them for a series of loads.
     """
     if prepare:
         wh.ensure()
         wh.recover()
-    quarantine(wh, rows, batch)
+    if not quarantined:
+        quarantine(wh, rows, batch)
     wh.overwrite("staging", "user_order_log", _staged(rows, business_date))
     staged = wh.read("staging", "user_order_log")
     keys = facts.batch_date_keys(staged)
@@ -127,11 +130,11 @@ def apply_increment(
     _stop("staging", stop_after)
     changes, next_ids = [], {}
     for spec in (ITEM, CUSTOMER, CITY):
-        planned = dimensions.plan_upsert(wh.read("mart", spec.table), staged, spec, next_id=wh.next_id(spec.table))
+        planned = dimensions.plan_upsert(wh.read("mart", spec.table), staged, spec)
         # A dimension the batch neither extends nor changes is left as it is.
         if not planned.is_noop():
-            next_ids[spec.table] = planned.next_id
-            changes.append(("mart", spec.table, planned.table, False))
+            table, next_ids[spec.table] = planned.apply(wh.next_id(spec.table))
+            changes.append(("mart", spec.table, table, False))
 
     first = wh.next_id(FACT)
     added = _with_fact_keys(facts.net_sales(staged), first, grain)
