@@ -84,8 +84,15 @@ class LoadInterrupted(RuntimeError):
 class Warehouse:
     """The staging and mart tables of one warehouse folder."""
 
-    def __init__(self, spark: SparkSession, root: str, layout: str = LIVE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        layout: str = LIVE,
+        rows_per_day_partition: int = ROWS_PER_DAY_PARTITION,
+    ):
         self.spark = spark
+        self.rows_per_day_partition = rows_per_day_partition
         self.root = root.rstrip("/")
         self.layout = layout
         self.tables = LIVE_TABLES if layout == LIVE else LEGACY_TABLES
@@ -254,14 +261,14 @@ class Warehouse:
     def choose_fact_grain(self, rows: DataFrame, ts: str = "date_time") -> str:
         """Picks and records the fact partition grain from a first batch's size.
 
-        Day partitions when the batch holds at least ``ROWS_PER_DAY_PARTITION``
+        Day partitions when the batch holds at least ``rows_per_day_partition``
         rows per distinct day, else month partitions. One aggregate job.
         """
         stats = rows.agg(
             F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(F.to_date(ts)).alias("days")
         ).first()
         per_day = (stats["rows"] or 0) / max(stats["days"] or 0, 1)
-        grain = "day" if per_day >= ROWS_PER_DAY_PARTITION else "month"
+        grain = "day" if per_day >= self.rows_per_day_partition else "month"
         # Recorded with the next state save, which ends the load.
         self.state()["fact_grain"] = grain
         return grain
