@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ordermart.jobs.inputs import caught_up_fact
 from ordermart.operators import dimensions, facts, retention
 from ordermart.operators.staging import stage_orders
 from ordermart.sources import tables
@@ -46,3 +47,15 @@ def test_surrogate_ids_are_gap_free_in_key_order(spark, data_root):
     numbered = dimensions.assign_surrogate_ids(members.repartition(7), ["customer_id"], start=41)
     ids = [r.id for r in numbered.orderBy("customer_id").collect()]
     assert ids == list(range(42, 42 + len(ids)))
+
+
+def test_approximate_weekly_counts_stay_within_five_percent(spark, data_root):
+    fact = caught_up_fact(spark, f"{data_root}/odd")
+    exact = retention.with_period(fact).groupBy("period_id").agg(
+        F.count_distinct("customer_id").alias("c"),
+        F.count_distinct(F.when(F.col("payment_amount") < 0, F.col("customer_id"))).alias("r"),
+    )
+    joined = retention.approx_weekly_customers(fact).join(exact, "period_id")
+    for row in joined.collect():
+        assert abs(row.customers_estimate - row.c) <= 0.05 * row.c
+        assert abs(row.refunded_estimate - row.r) <= 0.05 * row.r
