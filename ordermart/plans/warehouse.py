@@ -60,7 +60,7 @@ LEGACY_TABLES: dict[tuple[str, str], tuple[T.StructType, str | None]] = {
     ("staging", "customer_research"): (S.RESEARCH_FEED, None),
     ("staging", "customer_research_rejects"): (rejects_schema(S.RESEARCH_FEED), "batch"),
     ("staging", "price_log"): (S.PRICE_FEED, None),
-    ("mart", "d_item"): (S.D_ITEM, None),
+    ("mart", "d_item"): (S.D_ITEM_LEGACY, None),
     ("mart", "d_city"): (S.D_CITY, None),
     ("mart", "d_customer"): (S.D_CUSTOMER, None),
     ("mart", "d_category"): (S.D_CATEGORY, None),

@@ -128,6 +128,8 @@ PRICE_REQUIRED = ["id", "date_time", "category_id", "item_id"]
 
 # Mart tables.
 D_ITEM = struct(("id", LONG), ("item_id", LONG), ("item_name", STRING))
+# The legacy item dimension also declares a category that no load fills.
+D_ITEM_LEGACY = struct(("id", LONG), ("item_id", LONG), ("item_name", STRING), ("category_id", LONG))
 D_CITY = struct(("id", LONG), ("city_id", LONG), ("city_name", STRING))
 D_CUSTOMER = struct(
     ("id", LONG),
