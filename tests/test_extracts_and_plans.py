@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import importlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from ordermart.sources import tables
 from ordermart.sources.conform import FeedSchemaError
 from ordermart.sources.extracts import read_extract
 from ordermart.schemas import INCREMENT_FEED, ORDER_FEED
+from tests.test_oracles import STATELESS
 
 HEADER = "id,date_time,city_id,city_name,customer_id,first_name,last_name,item_id,item_name,quantity,payment_amount"
 
@@ -94,3 +97,15 @@ def test_one_pass_catch_up_equals_loading_files_in_order(spark, data_root, tmp_p
     keys = facts.batch_date_keys(staged, batch=["business_date"])
     one_pass = facts.fact_after_batches(inputs.backfill_fact(spark, folder), net, keys, "business_date")
     assert sorted(tuple(r) for r in one_pass.collect()) == sequential
+
+
+def test_no_job_moves_a_whole_table_into_one_task(spark, data_root):
+    for module, job, _ in STATELESS:
+        df = getattr(importlib.import_module(f"ordermart.jobs.{module}"), job)(spark, f"{data_root}/sf0.001")
+        lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+        for i, line in enumerate(lines):
+            for banned in ("Window [", "CartesianProduct", "BroadcastNestedLoopJoin"):
+                assert banned not in line, (job, line)
+            if "Exchange SinglePartition" in line:
+                # Only one pre-aggregated row per task may be gathered.
+                assert "partial_" in lines[i + 1], (job, lines[i + 1])
