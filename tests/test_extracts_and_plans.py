@@ -109,3 +109,9 @@ def test_no_job_moves_a_whole_table_into_one_task(spark, data_root):
             if "Exchange SinglePartition" in line:
                 # Only one pre-aggregated row per task may be gathered.
                 assert "partial_" in lines[i + 1], (job, lines[i + 1])
+
+
+def test_ordered_report_comes_in_week_order(spark, data_root):
+    weeks = [r.period_id for r in retention_jobs.customer_retention_ordered(spark, f"{data_root}/odd").collect()]
+    assert weeks == sorted(weeks) and len(weeks) == len(set(weeks))
+    assert weeks[-1].year > 2100
