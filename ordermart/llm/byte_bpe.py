@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 WORD_BITS = 256
-BATCH_CHARS = 4_000_000
-CACHED_UNITS, CACHED_CHARS = 500_000, 40
+BATCH_CHARS = 2_000_000
+CACHED_UNITS, CACHED_CHARS = 300_000, 40
 START = "\ud800"  # marks the first unit of a block, which has no blank before it; no valid text holds it
 NO_RANK = np.iinfo(np.int32).max
 

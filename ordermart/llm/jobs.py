@@ -15,6 +15,7 @@ from ordermart.llm import (
     quality_rules,
     sharding,
     simhash_dedup,
+    suffix_dedup,
     token_store,
     url_filters,
 )
@@ -133,3 +134,9 @@ def store_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
+
+
+def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is left without the 200-byte strings that occur elsewhere."""
+    left = suffix_dedup.remove_repeated_strings(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

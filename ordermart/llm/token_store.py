@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.columns import col
 
-BATCH_CHARS = 4_000_000
-CACHED_WORDS, CACHED_BYTES = 500_000, 40
+BATCH_CHARS = 2_000_000
+CACHED_WORDS, CACHED_BYTES = 300_000, 40
 READ_BYTES = 16_000_000
 
 
