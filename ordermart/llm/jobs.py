@@ -15,6 +15,7 @@ from ordermart.llm import (
     quality_rules,
     sharding,
     simhash_dedup,
+    substring_dedup,
     suffix_dedup,
     token_store,
     url_filters,
@@ -33,6 +34,8 @@ SITE_RULES = (
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One of the tables. Python workers then get 1,000 rows at a time, since a text may be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
@@ -140,3 +143,8 @@ def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document is left without the 200-byte strings that occur elsewhere."""
     left = suffix_dedup.remove_repeated_strings(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that nearly repeat one in an earlier document."""
+    return substring_dedup.near_duplicate_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))

@@ -40,7 +40,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(29))
 
@@ -50,16 +50,16 @@ class Strings:
 
     def __init__(self, data: np.ndarray) -> None:
         size = 1 << max(len(data), 1).bit_length()
-        values = _mixed((np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(BASE))
+        values = mixed((np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(BASE))
         terms = values[data] * _powers(pow(BASE, -1, 1 << 64), size)[: len(data)]
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
         self.powers = _powers(BASE, size)
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return _mixed((self.sums[end] - self.sums[start]) * self.powers[start])
+        return mixed((self.sums[end] - self.sums[start]) * self.powers[start])
 
 
-def _sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
+def sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
     """``choose`` over every run of ``width`` neighbours."""
     found, reach = values, 1
     while 2 * reach <= width:
@@ -94,12 +94,12 @@ def _sample_part(part: bytes, skip: int, length: int, left: int) -> tuple[np.nda
     at = np.arange(len(part) - size + 1)
     values = np.minimum(hashed(at, at + size), NONE - np.uint64(1))
     width = length - size + 1
-    least = _sliding(values, width, np.minimum)
+    least = sliding(values, width, np.minimum)
     edge = np.zeros(width - 1, np.uint64)
-    chosen = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), width, np.maximum) == values)
+    chosen = np.flatnonzero(sliding(np.concatenate([edge, least, edge]), width, np.maximum) == values)
     chosen = chosen[(chosen >= skip) & (chosen < skip + CHUNK)]
     start, end = np.maximum(chosen - (length - size), 0), np.minimum(chosen + length, len(part))
-    around = hashed(start, end) ^ _mixed((chosen - start).astype(np.uint64))
+    around = hashed(start, end) ^ mixed((chosen - start).astype(np.uint64))
     return chosen - skip, values[chosen], around
 
 
@@ -175,8 +175,8 @@ def _tied_suffixes(length: int):
         offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
         start = begin[row] + offset
         hashed = Strings(np.frombuffer(b"".join(texts), np.uint8))
-        string = _mixed(rows["string"].to_numpy().view(np.uint64))
-        keys = hashed(start, start + length) ^ _mixed(string[row] + (before[row] - offset).astype(np.uint64))
+        string = mixed(rows["string"].to_numpy().view(np.uint64))
+        keys = hashed(start, start + length) ^ mixed(string[row] + (before[row] - offset).astype(np.uint64))
         order = np.argsort(keys)
         same = keys[order][1:] == keys[order][:-1]
         tied = np.zeros(len(keys), bool)

@@ -3,7 +3,8 @@
 A store is a folder:
 
 - ``keys/``: a Parquet table (key, hash, shard, file, shard_ids), one row per document in key order;
-- ``shards/*.ids``: the token ids of a shard's documents, little-endian unsigned 32-bit, nothing else;
+- ``shards/*.ids``: the token ids of a shard's documents, little-endian, nothing else; two bytes
+  each if the vocabulary allows it, else four;
 - ``shards/*.idx``: the shard's index.
 
 The index maps a key to the place of its ids in constant time and stores no
@@ -79,15 +80,17 @@ class PerfectHash:
 class ShardIndex:
     """Fingerprint, first id and number of ids in the slot of every key."""
 
-    def __init__(self, hashed: PerfectHash, prints: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> None:
-        self.hashed, self.prints, self.starts, self.counts = hashed, prints, starts, counts
+    def __init__(
+        self, hashed: PerfectHash, prints: np.ndarray, starts: np.ndarray, counts: np.ndarray, id_bytes: int
+    ) -> None:
+        self.hashed, self.prints, self.starts, self.counts, self.id_bytes = hashed, prints, starts, counts, id_bytes
 
     @classmethod
-    def build(cls, keys: np.ndarray, counts: np.ndarray) -> ShardIndex:
+    def build(cls, keys: np.ndarray, counts: np.ndarray, id_bytes: int) -> ShardIndex:
         hashed = PerfectHash.build(keys)
         order = np.argsort(hashed(keys))
         starts = np.cumsum(counts) - counts
-        return cls(hashed, _mix(keys[order], 1 << 20).astype(np.uint32), starts[order], counts[order])
+        return cls(hashed, _mix(keys[order], 1 << 20).astype(np.uint32), starts[order], counts[order], id_bytes)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First id and number of ids of each key, (-1, 0) for one that is not in the shard."""
@@ -97,22 +100,22 @@ class ShardIndex:
         return np.where(known, self.starts[slots], -1), np.where(known, self.counts[slots], 0)
 
     def to_bytes(self) -> bytes:
-        head = np.array([len(self.hashed.levels), len(self.prints), *map(len, self.hashed.levels)], "<u8")
+        head = np.array([self.id_bytes, len(self.hashed.levels), len(self.prints), *map(len, self.hashed.levels)], "<u8")
         bits = [np.packbits(level) for level in self.hashed.levels]
         body = [self.prints.astype("<u4"), self.starts.astype("<u8"), self.counts.astype("<u8")]
         return b"".join(part.tobytes() for part in [head, *bits, *body])
 
     @classmethod
     def from_bytes(cls, data: bytes) -> ShardIndex:
-        n_levels, n = np.frombuffer(data, "<u8", 2).tolist()
-        sizes = np.frombuffer(data, "<u8", n_levels, 16).tolist()
-        at, levels = 16 + 8 * n_levels, []
+        id_bytes, n_levels, n = np.frombuffer(data, "<u8", 3).tolist()
+        sizes = np.frombuffer(data, "<u8", n_levels, 24).tolist()
+        at, levels = 24 + 8 * n_levels, []
         for size in sizes:
             levels.append(np.unpackbits(np.frombuffer(data, np.uint8, -(-size // 8), at), count=size).astype(bool))
             at += -(-size // 8)
         prints = np.frombuffer(data, "<u4", n, at)
         starts, counts = (np.frombuffer(data, "<u8", n, at + 4 * n + 8 * n * i).astype(np.int64) for i in (0, 1))
-        return cls(PerfectHash(levels), prints, starts, counts)
+        return cls(PerfectHash(levels), prints, starts, counts, id_bytes)
 
 
 class WordEncoder:
@@ -125,13 +128,16 @@ class WordEncoder:
         files, path = pafs.FileSystem.from_uri(tokenizer_file)
         with files.open_input_stream(path) as stream:
             self.tokenizer = Tokenizer.from_str(stream.read().decode())
+        self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed little-endian ids of every text, without special tokens."""
         found, waiting, size = [], [], 0
         for text in texts:
-            waiting.append(text.encode().split())
+            data = text.encode()
+            # The tokenizer lower-cases; doing it here for A-Z saves entries. Special tokens are told apart by case.
+            waiting.append((data if b"<|" in data else data.lower()).split())
             size += len(text)
             if size >= BATCH_CHARS:
                 found += self._finish(waiting)
@@ -143,17 +149,24 @@ class WordEncoder:
         new = words - self.cache.keys()
         if len(self.cache) + len(new) > CACHED_WORDS:  # keep what is in use
             self.cache = {word: self.cache[word] for word in words - new}
-        new = list(new)
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            ids = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-            self.cache.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(part, ids, strict=True))
+        # A single full stop or comma after a letter is a token of its own.
+        ended = [word for word in new if word[-1:] in (b".", b",") and word[-2:-1].isalpha() and b"<|" not in word]
+        self._learn(new.difference(ended).union((b".", b","), (word[:-1] for word in ended)) - self.cache.keys())
+        self.cache.update((word, self.cache[word[:-1]] + self.cache[word[-1:]]) for word in ended)
         packed = [b"".join(map(self.cache.__getitem__, words)) for words in texts]
         for word in new:
             if len(word) > CACHED_BYTES:
                 del self.cache[word]
+                self.cache.pop(word[:-1], None)
         return packed
 
+    def _learn(self, words: set[bytes]) -> None:
+        new = list(words)
+        for start in range(0, len(new), 10_000):
+            part = new[start : start + 10_000]
+            found = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
+            self.cache.update((word, np.array(e.ids, self.width).tobytes()) for word, e in zip(part, found, strict=True))
+
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_file: str) -> WordEncoder:
@@ -184,19 +197,20 @@ def write_store(
         files, path = pafs.FileSystem.from_uri(f"{folder}/shards")
         files.create_dir(path, recursive=True)
         keys, hashes, counts = [], [], []
-        end = np.array([end_id], "<u4").tobytes()
+        encoder = _encoder(tokenizer_file)
+        end = np.array([end_id], encoder.width).tobytes()
         with files.open_output_stream(f"{path}/{name}.ids") as out:
             for batch in batches:
-                for ids in _encoder(tokenizer_file).encode(batch["text"].to_pylist()):
+                for ids in encoder.encode(batch["text"].to_pylist()):
                     out.write(ids + end)
-                    counts.append(len(ids) // 4 + 1)
+                    counts.append(len(ids) // len(end) + 1)
                 keys.append(batch["key"])
                 hashes.append(batch["hash"].to_numpy())
         if not counts:
             return
         own = _tell_apart(np.concatenate(hashes))
         with files.open_output_stream(f"{path}/{name}.idx") as out:
-            out.write(ShardIndex.build(own, np.array(counts)).to_bytes())
+            out.write(ShardIndex.build(own, np.array(counts), len(end)).to_bytes())
         total, start = sum(counts), 0
         for part in keys:
             own_part = own[start : start + len(part)].view(np.int64)
@@ -245,7 +259,7 @@ def read_store(spark: SparkSession, folder: str, keys: DataFrame | None = None)
                         index = ShardIndex.from_bytes(stream.read())
                     ids = files.open_input_file(f"{path}/{opened}.ids")
                 starts, counts = index.find(batch["hash"].to_numpy()[a:b].view(np.uint64))
-                for c, found in _read_runs(ids, starts, counts):
+                for c, found in _read_runs(ids, starts, counts, index.id_bytes):
                     part = slice(a + c, a + c + len(found))
                     at = pa.array(starts[c : c + len(found)])
                     yield pa.RecordBatch.from_arrays(
@@ -257,15 +271,18 @@ def read_store(spark: SparkSession, folder: str, keys: DataFrame | None = None)
     return found.join(shards, "shard").select("key", (F.col("shard_start") + F.col("at")).alias("start"), "ids")
 
 
-def _read_runs(ids: pa.NativeFile, starts: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
-    """Ids of documents, with one read for neighbours that lie side by side."""
+def _read_runs(
+    ids: pa.NativeFile, starts: np.ndarray, counts: np.ndarray, id_bytes: int
+) -> Iterator[tuple[int, list[bytes]]]:
+    """Ids of documents as 32-bit integers, with one read for neighbours that lie side by side."""
     first = 0
     while first < len(starts):
         last, size = first + 1, 4 * int(counts[first])
         while last < len(starts) and starts[last] == starts[last - 1] + counts[last - 1] and size < READ_BYTES:
             size += 4 * int(counts[last])
             last += 1
-        data = ids.read_at(size, 4 * int(starts[first]))
+        read = ids.read_at(size * id_bytes // 4, id_bytes * int(starts[first]))
+        data = np.frombuffer(read, f"<u{id_bytes}").astype("<u4").tobytes()
         ends = 4 * np.cumsum(counts[first:last])
         yield first, [data[end - 4 * n : end] for end, n in zip(ends.tolist(), counts[first:last].tolist())]
         first = last
