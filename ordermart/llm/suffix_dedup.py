@@ -75,11 +75,11 @@ def cover_sample(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     The string is half of ``length`` long; a position is a sample if its
     string has the smallest hash in some stretch of ``length`` bytes.
     """
+    starts = range(0, max(len(text), 1), CHUNK)
     found = [
         _sample_part(text[max(0, at - length) : at + CHUNK + 2 * length], min(at, length), length, len(text) - at)
-        for at in range(0, len(text), CHUNK)
+        for at in starts
     ]
-    starts = range(0, len(text), CHUNK)
     places = [part[0] + start for part, start in zip(found, starts, strict=True)]
     return np.concatenate(places), *(np.concatenate([part[i] for part in found]) for i in (1, 2))
 
@@ -166,7 +166,18 @@ def _tied_suffixes(length: int):
     def compare(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         if not rows.num_rows:
             return
+        # All suffixes of surroundings that occur again are tied; only one copy is compared with the others.
         texts = rows["around"].to_pylist()
+        whole = zip(rows["string"].to_pylist(), rows["before"].to_pylist(), texts, strict=True)
+        _, one, copy, n = np.unique(np.array([hash(w) for w in whole]), True, True, True)
+        again = np.flatnonzero((n[copy] > 1) & (np.array([len(t) for t in texts]) >= length))
+        if len(again):
+            base = rows["at"].to_numpy()[again] - rows["before"].to_numpy()[again]
+            ends = base + np.array([len(texts[i]) for i in again])
+            yield pa.RecordBatch.from_arrays(
+                [rows["doc"].take(pa.array(again)), pa.array(base), pa.array(ends)], ["doc", "start", "end"]
+            )
+        rows, texts = rows.take(pa.array(one)), [texts[i] for i in one]
         sizes = np.array([len(t) for t in texts])
         begin = np.cumsum(sizes) - sizes
         before = rows["before"].to_numpy().astype(np.int64)

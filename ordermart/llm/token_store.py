@@ -242,7 +242,7 @@ def read_store(spark: SparkSession, folder: str, keys: DataFrame | None = None)
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = shards.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shard_start"))
     wanted = stored if keys is None else stored.join(keys.select("key").distinct(), "key", "left_semi")
-    schema = f"key {stored.schema['key'].dataType.simpleString()}, shard int, at bigint, ids binary"
+    schema = f"key {stored.schema['key'].dataType.simpleString()}, start bigint, ids binary"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = pafs.FileSystem.from_uri(f"{folder}/shards")
@@ -261,14 +261,14 @@ def read_store(spark: SparkSession, folder: str, keys: DataFrame | None = None)
                 starts, counts = index.find(batch["hash"].to_numpy()[a:b].view(np.uint64))
                 for c, found in _read_runs(ids, starts, counts, index.id_bytes):
                     part = slice(a + c, a + c + len(found))
-                    at = pa.array(starts[c : c + len(found)])
+                    start = batch["shard_start"].to_numpy()[part] + starts[c : c + len(found)]
                     yield pa.RecordBatch.from_arrays(
-                        [batch["key"][part], batch["shard"][part], at, pa.array(found, pa.binary())],
-                        ["key", "shard", "at", "ids"],
+                        [batch["key"][part], pa.array(start), pa.array(found, pa.binary())], ["key", "start", "ids"]
                     )
 
-    found = wanted.select("key", "hash", "shard", "file").mapInArrow(read, schema)
-    return found.join(shards, "shard").select("key", (F.col("shard_start") + F.col("at")).alias("start"), "ids")
+    # One row per shard, the number of tasks that wrote the store, is small enough to broadcast.
+    placed = wanted.join(F.broadcast(shards), "shard").select("key", "hash", "file", "shard_start")
+    return placed.mapInArrow(read, schema)
 
 
 def _read_runs(
