@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.columns import col, packed, unpacked
+from ordermart.llm.columns import col, unpacked
 from ordermart.session import checkpoint_dir
 
 CHUNK = 1_000_000
@@ -109,7 +109,7 @@ def _samples(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, text in enumerate(batch["text"]):
-                at, string, around = cover_sample(text.as_py(), length)
+                at, string, around = cover_sample(text.as_py() or b"", length)
                 if len(at):
                     doc = pa.array([batch["doc"][i]] * 1, batch["doc"].type).take(pa.array(np.zeros(len(at), np.int32)))
                     columns = [doc, pa.array(at, pa.int64()), string.view(np.int64), around.view(np.int64)]
@@ -207,16 +207,23 @@ def _tied_suffixes(length: int):
 
 
 def repeated_spans(df: DataFrame, length: int) -> DataFrame:
-    """(doc, spans) over ``df`` (doc, text as bytes): merged stretches covered by repeated strings."""
+    """(doc, spans) over ``df`` (doc, text as bytes): merged stretches covered by repeated strings.
+
+    Other columns of ``df`` are carried along: a caller that joins the spans
+    to the same ``df`` then shuffles its texts once for both joins.
+    """
     doc_type = df.schema["doc"].dataType.simpleString()
-    samples = df.mapInArrow(_samples(length), f"doc {doc_type}, at bigint, string bigint, around bigint")
+    samples = df.select("doc", "text").mapInArrow(_samples(length), f"doc {doc_type}, at bigint, string bigint, around bigint")
     ranked = (
         samples.groupBy("string")
         .agg(F.count(F.lit(1)).alias("n"), F.min("around").alias("low"), F.max("around").alias("high"))
         .where("n > 1")
-        .select("string", (F.col("low") == F.col("high")).alias("resolved"))
+        .select(F.bitwise_not("string").alias("inverse"), (F.col("low") == F.col("high")).alias("resolved"))
+    )
+    # The inverse is a new key, so both sides are shuffled for this join and a hot string can be split.
+    repeated = samples.join(ranked, F.bitwise_not("string") == F.col("inverse")).select(
+        "doc", F.struct("string", "at", "resolved").alias("place")
     )
-    repeated = samples.join(ranked, "string").select("doc", F.struct("string", "at", "resolved").alias("place"))
     places = repeated.groupBy("doc").agg(F.collect_list("place").alias("places")).checkpoint()
     reach = length - length // 2
     resolved = places.select("doc", F.inline("places")).where("resolved").select(
@@ -225,7 +232,6 @@ def repeated_spans(df: DataFrame, length: int) -> DataFrame:
     open_places = places.select("doc", F.filter("places", lambda p: ~p.getField("resolved")).alias("places"))
     edges = (
         df.join(open_places.where(F.size("places") > 0), "doc")
-        .select("doc", "text", "places")
         .mapInArrow(_surroundings(length), f"string bigint, doc {doc_type}, at bigint, before int, around binary")
         .repartition("string")
         .sortWithinPartitions("string")
@@ -244,15 +250,18 @@ def remove_repeated_strings(df: DataFrame, key: str = "doc_id", text: str = "tex
     that repeats both key and text is one more occurrence of all it holds.
     """
     checkpoint_dir(df.sparkSession)
-    data = F.coalesce(col(text), F.lit("")).cast("binary")
-    rows = packed(df, doc=F.struct(col(key).alias("key"), F.xxhash64(col(text)).alias("text")), text=data)
-    spans = repeated_spans(rows.select("doc", "text"), length)
+    rows = df.select(
+        F.struct(*[col(c) for c in df.columns if c != text]).alias("row"),
+        F.struct(col(key).alias("key"), F.xxhash64(col(text)).alias("text")).alias("doc"),
+        col(text).cast("binary").alias("text"),
+    )
+    spans = repeated_spans(rows, length)
 
     @F.arrow_udf("struct<n_removed:bigint,n_spans:bigint,kept:binary>")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
         out = []
         for data, own in zip(texts, found, strict=True):
-            data, parts, end, n = data.as_py(), [], 0, 0
+            data, parts, end, n = data.as_py() or b"", [], 0, 0
             for span in own.as_py() or []:
                 if span["start"] > end or not n:
                     parts.append(data[end : span["start"]])
@@ -263,8 +272,10 @@ def remove_repeated_strings(df: DataFrame, key: str = "doc_id", text: str = "tex
         return pa.array(out, pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
     joined = rows.join(spans, "doc", "left").withColumn("cut", cut("text", "spans"))
+    own_text = F.col("text").cast(df.select(col(text)).schema[0].dataType)
+    whole = F.struct(*[(own_text if c == text else F.col("row").getField(c)).alias(c) for c in df.columns])
     return unpacked(
-        joined,
-        n_bytes=F.octet_length("text").cast("long"),
+        joined.withColumn("row", whole),
+        n_bytes=F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"),
         **{name: F.col(f"cut.{name}") for name in ("n_removed", "n_spans", "kept")},
     )
