@@ -18,9 +18,23 @@ from ordermart.operators import calendar, dimensions, facts, quality
 from ordermart.operators.dimensions import CITY, CUSTOMER, ITEM
 from ordermart.operators.staging import stage_orders
 from ordermart.plans.warehouse import LoadInterrupted, Warehouse
-from ordermart.schemas import INCREMENT_FEED, ORDER_REQUIRED, ORDER_TEXT_LIMITS, STAGED_INCREMENT
+from ordermart.schemas import (
+    DATE,
+    INCREMENT_FEED,
+    ORDER_REQUIRED,
+    ORDER_TEXT_LIMITS,
+    STAGED_INCREMENT,
+    STRING,
+    struct,
+)
 
 FACT = "f_sales"
+LEDGER = struct(("file_name", STRING), ("business_date", DATE))
+
+
+def ledger_path(wh: Warehouse) -> str:
+    """The table of increment files that the mart already holds."""
+    return wh.path("staging", "applied_increments")
 
 
 def _stop(step: str, stop_after: str | None) -> None:
@@ -69,6 +83,8 @@ def backfill(
     wh.overwrite("staging", "user_order_log", _staged(snapshot, business_date))
     staged = wh.read("staging", "user_order_log")
     _stop("staging", stop_after)
+    # The new mart holds no increment yet, so a later catch-up must apply every landed file again.
+    wh.spark.createDataFrame([], LEDGER).write.mode("overwrite").parquet(ledger_path(wh))
     wh.reset_mart()
     next_ids = {}
     for spec in (ITEM, CITY, CUSTOMER):
