@@ -36,21 +36,13 @@ def date_id(ts: str | Column) -> Column:
 
 
 def day_key(key: str | Column) -> Column:
-    """Day number (days since 1970-01-01) of a ``date_id``; the fact partition column."""
+    """Day number (days since 1970-01-01) of a ``date_id``."""
     return F.floor(_col(key) / SECONDS_PER_DAY).cast("bigint")
 
 
-# Fact partition grains: a partition holds one day, or one calendar month.
-GRAINS = ("day", "month")
-
-
-def partition_key(key: str | Column, grain: str = "day") -> Column:
-    """The fact partition of a ``date_id``: the day number of the partition's first day."""
-    if grain == "day":
-        return day_key(key)
-    if grain == "month":
-        return F.unix_date(F.trunc(date_of_key(key), "month")).cast("bigint")
-    raise ValueError(f"unknown partition grain {grain!r}; expected one of {GRAINS}")
+def partition_key(key: str | Column) -> Column:
+    """The fact partition of a ``date_id``: the day number of its week's Monday."""
+    return F.unix_date(period_id(key)).cast("bigint")
 
 
 def date_of_key(key: str | Column) -> Column:

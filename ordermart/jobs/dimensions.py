@@ -128,7 +128,7 @@ def loaded_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _after_catch_up(spark: SparkSession, tables_dir: str, spec: DimensionSpec) -> DataFrame:
     members = dims.latest_members(loaded_batches(spark, tables_dir), spec, "business_date")
-    return dims.assign_surrogate_ids(members, [spec.key]).select("id", spec.key, *spec.attrs)
+    return dims.assign_surrogate_ids(members, ["first_batch", spec.key]).select("id", spec.key, *spec.attrs)
 
 
 def customer_dim_after_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -220,8 +220,10 @@ def latest_members(
     ``batch_order`` column. This is the state a dimension reaches after the
     batches are upserted one by one in that order, computed in one pass: a
     first-seen aggregate per member and batch, then the latest batch per member.
+    ``first_batch`` is the batch that brought the member in: numbered by it and
+    then by key, members get the ids that the upserts gave them.
     """
     per_batch = first_seen(batches, spec.key, spec.attrs, batch=[batch_order])
     last = F.max(F.struct(F.col(batch_order), *[F.col(a) for a in spec.attrs])).alias("_last")
-    picked = per_batch.groupBy(spec.key).agg(last)
-    return picked.select(spec.key, *[F.col(f"_last.{a}").alias(a) for a in spec.attrs])
+    picked = per_batch.groupBy(spec.key).agg(last, F.min(batch_order).alias("first_batch"))
+    return picked.select("first_batch", spec.key, *[F.col(f"_last.{a}").alias(a) for a in spec.attrs])

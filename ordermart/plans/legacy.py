@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ordermart.functions import partition_key
 from ordermart.operators import calendar, dimensions, facts, quality
 from ordermart.operators.dimensions import CITY, CUSTOMER, ITEM
-from ordermart.plans import loads
 from ordermart.plans.warehouse import LEGACY, Warehouse
 from ordermart.schemas import (
     ACTIVITY_REQUIRED,
@@ -46,8 +45,7 @@ def stage_feeds(wh: Warehouse, feeds: dict[str, DataFrame], batch: str) -> DataF
     for feed, df in feeds.items():
         table, required, limits = FEEDS[feed]
         tagged = quality.with_rejection_reason(df, required, limits)
-        rejected = tagged.filter(F.col("reason").isNotNull()).withColumn("batch", F.lit(batch))
-        wh.overwrite_partitions("staging", f"{table}_rejects", rejected)
+        wh.overwrite_partition("staging", f"{table}_rejects", batch, tagged.filter(F.col("reason").isNotNull()))
         wh.overwrite("staging", table, tagged.filter(F.col("reason").isNull()).drop("reason").dropDuplicates())
         staged = wh.read("staging", table).count()
         quarantined = wh.read("staging", f"{table}_rejects").filter(F.col("batch") == batch).count()
@@ -73,22 +71,13 @@ def backfill(wh: Warehouse, feeds: dict[str, DataFrame], prices: DataFrame | Non
     if prices is not None:
         stamps.append((prices, "date_time"))
     wh.overwrite("mart", "d_calendar", calendar.compact_calendar_rows(calendar.observed_timestamps(*stamps)))
-    grain = wh.choose_fact_grain(orders)
-    keyed = {"part_key": partition_key("date_id", grain)}
-    order_keys = facts.batch_date_keys(orders)
-    activity_keys = facts.batch_date_keys(activity)
-    order_parts = loads.touched_partitions(order_keys, grain)
-    activity_parts = loads.touched_partitions(activity_keys, grain)
-    # Each fact replaces its rows at the batch's keys, as a reload would; the
-    # three are committed together.
-    wh.replace_all([
-        loads.fact_replacement(wh, "f_daily_sales", facts.daily_sales(orders).withColumns(keyed),
-                               order_keys, order_parts),
-        loads.fact_replacement(wh, "f_activity", facts.activity_clicks(activity).withColumns(keyed),
-                               activity_keys, activity_parts),
-        loads.fact_replacement(wh, "f_research", facts.research_sales(orders).withColumns(keyed),
-                               order_keys, order_parts),
-    ])
+    # The mart was emptied above, so each fact is written straight from its batch.
+    for table, rows in (
+        ("f_daily_sales", facts.daily_sales(orders)),
+        ("f_activity", facts.activity_clicks(activity)),
+        ("f_research", facts.research_sales(orders)),
+    ):
+        wh.overwrite("mart", table, rows.withColumn("part_key", partition_key("date_id")))
     return wh.read("mart", "f_daily_sales").drop("part_key")
 
 

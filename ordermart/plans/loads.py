@@ -46,7 +46,7 @@ def quarantine(wh: Warehouse, rows: DataFrame, batch: str, table: str = "user_or
                required=None, limits=ORDER_TEXT_LIMITS) -> None:
     """Keeps a batch's rejected rows, replacing what an earlier run of it kept."""
     rejected = quality.quarantined_rows(rows, required or ORDER_REQUIRED, limits)
-    wh.overwrite_partitions("staging", table, rejected.withColumn("batch", F.lit(batch)))
+    wh.overwrite_partition("staging", table, batch, rejected)
 
 
 def _staged(rows: DataFrame, business_date: _dt.date | str | None) -> DataFrame:
@@ -55,10 +55,10 @@ def _staged(rows: DataFrame, business_date: _dt.date | str | None) -> DataFrame:
     return staged.withColumn("business_date", value).select(STAGED_INCREMENT.fieldNames())
 
 
-def _with_fact_keys(rows: DataFrame, first_id: int, grain: str) -> DataFrame:
+def _with_fact_keys(rows: DataFrame, first_id: int) -> DataFrame:
     """Adds a unique surrogate ``id`` from ``first_id`` on, and the partition key."""
     return rows.withColumns(
-        {"id": F.lit(first_id) + F.monotonically_increasing_id(), "part_key": partition_key("date_id", grain)}
+        {"id": F.lit(first_id) + F.monotonically_increasing_id(), "part_key": partition_key("date_id")}
     )
 
 
@@ -95,8 +95,7 @@ def backfill(
         _stop(spec.table, stop_after)
     wh.overwrite("mart", "d_calendar", calendar.calendar_rows(staged))
     _stop("d_calendar", stop_after)
-    grain = wh.choose_fact_grain(staged)
-    wh.overwrite("mart", FACT, _with_fact_keys(facts.sales_lines(staged), wh.next_id(FACT), grain))
+    wh.overwrite("mart", FACT, _with_fact_keys(facts.sales_lines(staged), wh.next_id(FACT)))
     next_ids[FACT] = _next_after(wh.read("mart", FACT), wh.next_id(FACT))
     wh.set_next_ids(next_ids)
     wh.publish_retention_view()
@@ -139,8 +138,7 @@ def apply_increment(
     keys = facts.batch_date_keys(staged)
     # The touched partitions: a handful per batch, used for partition
     # pruning. A batch without loadable rows touches none and changes nothing.
-    grain = wh.fact_grain()
-    parts = touched_partitions(keys, grain)
+    parts = touched_partitions(keys)
     if not parts:
         return False
     _stop("staging", stop_after)
@@ -153,7 +151,7 @@ def apply_increment(
             changes.append(("mart", spec.table, table, False))
 
     first = wh.next_id(FACT)
-    added = _with_fact_keys(facts.net_sales(staged), first, grain)
+    added = _with_fact_keys(facts.net_sales(staged), first)
     changes.append(fact_replacement(wh, FACT, added, keys, parts))
     # Calendar rows are only ever added, and a rerun adds only keys still
     # missing, so the append needs no commit of its own.
@@ -180,9 +178,9 @@ def fact_replacement(
     return ("mart", table, survivors.select(columns).unionByName(rows.select(columns)), True)
 
 
-def touched_partitions(keys: DataFrame, grain: str) -> list[int]:
+def touched_partitions(keys: DataFrame) -> list[int]:
     """The fact partitions holding a batch's keys; a handful per daily batch."""
-    return [r[0] for r in keys.select(partition_key("date_id", grain)).distinct().collect()]
+    return [r[0] for r in keys.select(partition_key("date_id")).distinct().collect()]
 
 
 def sales_fact(wh: Warehouse) -> DataFrame:

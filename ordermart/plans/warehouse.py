@@ -1,13 +1,9 @@
 """Parquet storage of the staging and mart namespaces.
 
 A warehouse is a folder with a ``staging`` and a ``mart`` namespace, one
-Parquet table per sub-folder. Facts are partitioned by time (``part_key``,
-the day number of the partition's first day) so that a daily load rewrites
-only the partitions it touches; dimensions and the calendar are
-unpartitioned. The partition grain is chosen once, when the fact is first
-loaded: one partition per day when days are large enough to fill files of
-a useful size, otherwise one per month, so that small histories do not
-scatter into hundreds of tiny files.
+Parquet table per sub-folder. Facts are partitioned by week (``part_key``,
+the day number of the week's Monday) so that a daily load rewrites only the
+weeks it touches; dimensions and the calendar are unpartitioned.
 
 Parquet has no ``UPDATE`` or ``DELETE``, so every change that depends on a
 table's own content is written in two steps: the new content goes to a work
@@ -19,6 +15,7 @@ it from the intact work table before anything else reads the table.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -72,9 +69,8 @@ LEGACY_TABLES: dict[tuple[str, str], tuple[T.StructType, str | None]] = {
 
 RETENTION_VIEW = "f_customer_retention"
 
-# Rows a day must hold on average before facts are partitioned by day; at
-# roughly 100 bytes a row this keeps day files around 100 MB and up.
-ROWS_PER_DAY_PARTITION = 1_000_000
+# Characters that Spark writes as %XX in the folder name of a partition.
+_ESCAPED = re.compile(r"[\x00-\x1f\x7f\"#%'*/:=?\\{\[\]^]")
 
 
 class LoadInterrupted(RuntimeError):
@@ -84,15 +80,8 @@ class LoadInterrupted(RuntimeError):
 class Warehouse:
     """The staging and mart tables of one warehouse folder."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        layout: str = LIVE,
-        rows_per_day_partition: int = ROWS_PER_DAY_PARTITION,
-    ):
+    def __init__(self, spark: SparkSession, root: str, layout: str = LIVE):
         self.spark = spark
-        self.rows_per_day_partition = rows_per_day_partition
         self.root = root.rstrip("/")
         self.layout = layout
         self.tables = LIVE_TABLES if layout == LIVE else LEGACY_TABLES
@@ -132,22 +121,22 @@ class Warehouse:
             )
         return writer
 
-    def _prepare(self, namespace: str, table: str, df: DataFrame) -> DataFrame:
-        schema, partition = self.spec(namespace, table)
+    def _conformed(self, namespace: str, table: str, df: DataFrame) -> DataFrame:
+        """``df`` with the table's columns and types; columns it lacks are null."""
         present = set(df.columns)
-        out = df.select(
+        return df.select(
             [(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-             for f in schema.fields]
+             for f in self.spec(namespace, table)[0].fields]
         )
+
+    def _prepare(self, namespace: str, table: str, df: DataFrame) -> DataFrame:
+        _, partition = self.spec(namespace, table)
+        out = self._conformed(namespace, table, df)
         if partition:
-            # Range-partition by the partition column, then by columns that
-            # end in a unique one, so each task writes a few contiguous
-            # partitions and even a single hot timestamp is split over
-            # several tasks.
-            tail = [c for c in ("date_id", "id") if c in present] or [
-                c for c in schema.fieldNames() if c != partition
-            ]
-            out = out.repartitionByRange(F.col(partition), *[F.col(c) for c in tail])
+            # Rows go to tasks by the partition column alone: a retried task
+            # may number its rows anew, but never sends them elsewhere.
+            # Adaptive execution splits partitions too large for one task.
+            out = out.hint("rebalance", F.col(partition))
         return out
 
     def overwrite(self, namespace: str, table: str, df: DataFrame) -> None:
@@ -162,6 +151,13 @@ class Warehouse:
         data = self._prepare(namespace, table, df)
         self._writer(data, partition, "overwrite", dynamic=True).parquet(self.path(namespace, table))
 
+    def overwrite_partition(self, namespace: str, table: str, value: str, df: DataFrame) -> None:
+        """Replaces the partition of one value by ``df``, which may be empty."""
+        _, partition = self.spec(namespace, table)
+        data = self._conformed(namespace, table, df).drop(partition)
+        folder = _ESCAPED.sub(lambda m: f"%{ord(m[0]):02X}", value)
+        data.write.mode("overwrite").parquet(f"{self.path(namespace, table)}/{partition}={folder}")
+
     def append(self, namespace: str, table: str, df: DataFrame) -> None:
         _, partition = self.spec(namespace, table)
         data = self._prepare(namespace, table, df)
@@ -220,31 +216,28 @@ class Warehouse:
     def _state_path(self) -> str:
         return f"{self.root}/_state"
 
+    def _stored_state(self) -> dict | None:
+        try:
+            rows = self.spark.read.text(self._state_path()).select("value").collect()
+        except AnalysisException:
+            return None
+        return max((json.loads(r.value) for r in rows), key=lambda record: record["version"], default=None)
+
     def state(self) -> dict:
         """The warehouse's commit state: a pending commit, if any, and next surrogate ids."""
         if self._state is None:
-            try:
-                row = self.spark.read.text(self._state_path()).first()
-                self._state = json.loads(row[0]) if row else None
-            except AnalysisException:
-                self._state = None
-            if self._state is None:
-                self._state = {"pending": None, "next_ids": {}}
+            self._state = self._stored_state() or {"version": 0, "pending": None, "next_ids": {}}
         return self._state
 
     def _save_state(self, state: dict) -> None:
+        """Stores the state in one of two slots by turns, so the last complete record is never overwritten."""
+        state = {**state, "version": self.state()["version"] + 1}
         record = self.spark.range(1).select(F.lit(json.dumps(state, sort_keys=True)).alias("value"))
-        record.write.mode("overwrite").text(self._state_path())
+        record.coalesce(1).write.mode("overwrite").text(f"{self._state_path()}/slot={state['version'] % 2}")
         self._state = state
 
     def _state_exists(self) -> bool:
-        if self._state is not None:
-            return True
-        try:
-            self.spark.read.text(self._state_path())
-            return True
-        except AnalysisException:
-            return False
+        return self._state is not None or self._stored_state() is not None
 
     def recover(self) -> list[str]:
         """Finishes a commit that was interrupted after its work tables were complete."""
@@ -254,25 +247,6 @@ class Warehouse:
             self._finish(state)
         return pending
 
-    def fact_grain(self) -> str:
-        """The fact partition grain recorded at the first load ("day" when unknown)."""
-        return self.state().get("fact_grain") or "day"
-
-    def choose_fact_grain(self, rows: DataFrame, ts: str = "date_time") -> str:
-        """Picks and records the fact partition grain from a first batch's size.
-
-        Day partitions when the batch holds at least ``rows_per_day_partition``
-        rows per distinct day, else month partitions. One aggregate job.
-        """
-        stats = rows.agg(
-            F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(F.to_date(ts)).alias("days")
-        ).first()
-        per_day = (stats["rows"] or 0) / max(stats["days"] or 0, 1)
-        grain = "day" if per_day >= self.rows_per_day_partition else "month"
-        # Recorded with the next state save, which ends the load.
-        self.state()["fact_grain"] = grain
-        return grain
-
     def next_id(self, table: str) -> int:
         """The first unused surrogate id of a table (1 for an empty one)."""
         known = self.state()["next_ids"].get(table)
