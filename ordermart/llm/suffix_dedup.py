@@ -10,8 +10,11 @@ suffixes that can tie for ``length`` bytes are sorted, one bucket at a time:
    there and by everything around it that a tie could reach. A sample whose
    string occurs once takes its suffixes out; one whose whole surroundings
    occur again resolves all of its suffixes without comparing a byte.
-3. What is left, the edges of copied passages, is shipped with its
-   surroundings and compared bucket by bucket.
+3. What is left, the edges of copied passages, is compared bucket by bucket.
+   A tie reaches some way to either side of its sample, so for each range of
+   places where it can start, all but a few of its bytes are known. They name
+   the bucket, and only the others are shipped: a string that is found all
+   over the corpus is spread over as many buckets as it has neighbours.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +33,8 @@ from ordermart.session import checkpoint_dir
 
 CHUNK = 1_000_000
 COMPARED_ROWS = 5_000
+#: Strings with more occurrences are dealt out by nearly all bytes of a tie.
+HOT = 1_000_000
 NONE = np.uint64(2**64 - 1)
 BASE = 0x9E3779B97F4A7C15
 
@@ -118,76 +124,95 @@ def _samples(length: int):
     return run
 
 
+def ranges(length: int, hot: bool) -> tuple[int, list[int]]:
+    """A width, and the first of each range of so many bytes before a sample in which a tie can start."""
+    reach = length - length // 2
+    width = max(reach // (10 if hot else 2), 1)
+    return width, [min(low, reach - width) for low in range(0, reach, width)]
+
+
 def _surroundings(length: int):
-    """Over (doc, text, places): the bytes around each place that a tie could reach."""
+    """Over (doc, text, places): for each place and range, the hash of the bytes all ties have, and the bytes beside them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reach = length - length // 2
+        dealt = {hot: ranges(length, hot) for hot in (False, True)}
         for batch in batches:
             for i, text in enumerate(batch["text"]):
-                data = text.as_py()
-                places = batch["places"][i].as_py()
-                rows = [(p["string"], p["at"], min(p["at"], reach)) for p in places]
-                around = [data[at - before : at + length] for _, at, before in rows]
+                data, rows = text.as_py(), []
+                for place in batch["places"][i].as_py():
+                    width, lows = dealt[place["hot"]]
+                    for low in lows:
+                        at = place["at"] - low
+                        end = at + length - width
+                        if at < 0 or end > len(data):
+                            continue
+                        bucket = xxhash.xxh64_intdigest(data[at:end], low)
+                        before = min(at, width)
+                        rows.append((bucket, at, before, width, data[at - before : at] + data[end : end + width]))
+                bucket, at, before, width, around = zip(*rows, strict=True) if rows else [()] * 5
                 doc = pa.array([batch["doc"][i]], batch["doc"].type).take(pa.array(np.zeros(len(rows), np.int32)))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([r[0] for r in rows], pa.int64()),
+                        pa.array(np.array(bucket, np.uint64).view(np.int64)),
                         doc,
-                        pa.array([r[1] for r in rows], pa.int64()),
-                        pa.array([r[2] for r in rows], pa.int32()),
+                        pa.array(at, pa.int64()),
+                        pa.array(before, pa.int32()),
+                        pa.array(width, pa.int32()),
                         pa.array(around, pa.binary()),
                     ],
-                    ["string", "doc", "at", "before", "around"],
+                    ["bucket", "doc", "at", "before", "width", "around"],
                 )
 
     return run
 
 
 def _tied_suffixes(length: int):
-    """Over surroundings sorted by string: the stretches covered by suffixes that tie with another one."""
+    """Over surroundings sorted by bucket: the stretches covered by suffixes that tie with another one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
             if not batch.num_rows:
                 continue
+            buckets = batch["bucket"].to_numpy()
+            cut = int(np.searchsorted(buckets, buckets[-1]))
+            if cut and sum(b.num_rows for b in waiting) + cut >= COMPARED_ROWS:
+                yield from compare([*waiting, batch[:cut]])
+                waiting, batch = [], batch[cut:]
             waiting.append(batch)
-            if sum(b.num_rows for b in waiting) < COMPARED_ROWS:
-                continue
-            rows = pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
-            strings = rows["string"].to_numpy()
-            cut = int(np.searchsorted(strings, strings[-1]))
-            yield from compare(rows[:cut])
-            waiting = [rows[cut:]]
         if waiting:
-            yield from compare(pa.Table.from_batches(waiting).combine_chunks().to_batches()[0])
-
-    def compare(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        if not rows.num_rows:
-            return
+            yield from compare(waiting)
+
+    def spans(docs: pa.ChunkedArray, rows: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for i in range(0, len(rows), CHUNK):
+            part = slice(i, i + CHUNK)
+            columns = [docs.take(pa.array(rows[part])), pa.chunked_array([start[part]]), pa.chunked_array([end[part]])]
+            yield from pa.Table.from_arrays(columns, ["doc", "start", "end"]).to_batches()
+
+    def compare(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The batches are never combined: one Arrow array holds 2 GB of bytes at most.
+        docs = pa.chunked_array([b["doc"] for b in batches])
+        bucket, at, before, width = (
+            np.concatenate([b[name].to_numpy() for b in batches]) for name in ("bucket", "at", "before", "width")
+        )
+        texts = [text for b in batches for text in b["around"].to_pylist()]
+        before, width = before.astype(np.int64), width.astype(np.int64)
+        sizes = np.array([len(t) for t in texts])
+        base = at - before
         # All suffixes of surroundings that occur again are tied; only one copy is compared with the others.
-        texts = rows["around"].to_pylist()
-        whole = zip(rows["string"].to_pylist(), rows["before"].to_pylist(), texts, strict=True)
+        whole = zip(bucket.tolist(), before.tolist(), texts, strict=True)
         _, one, copy, n = np.unique(np.array([hash(w) for w in whole]), True, True, True)
-        again = np.flatnonzero((n[copy] > 1) & (np.array([len(t) for t in texts]) >= length))
-        if len(again):
-            base = rows["at"].to_numpy()[again] - rows["before"].to_numpy()[again]
-            ends = base + np.array([len(texts[i]) for i in again])
-            yield pa.RecordBatch.from_arrays(
-                [rows["doc"].take(pa.array(again)), pa.array(base), pa.array(ends)], ["doc", "start", "end"]
-            )
-        rows, texts = rows.take(pa.array(one)), [texts[i] for i in one]
-        sizes = np.array([len(t) for t in texts])
+        again = np.flatnonzero((n[copy] > 1) & (sizes >= width))
+        yield from spans(docs, again, base[again], base[again] + np.minimum(sizes - width, before)[again] + length)
+        texts, sizes, width, before, bucket = [texts[i] for i in one], sizes[one], width[one], before[one], bucket[one]
         begin = np.cumsum(sizes) - sizes
-        before = rows["before"].to_numpy().astype(np.int64)
-        counts = np.maximum(np.minimum(sizes - length, before) + 1, 0)
+        counts = np.maximum(np.minimum(sizes - width, before) + 1, 0)
         row = np.repeat(np.arange(len(texts)), counts)
         offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
         start = begin[row] + offset
         hashed = Strings(np.frombuffer(b"".join(texts), np.uint8))
-        string = mixed(rows["string"].to_numpy().view(np.uint64))
-        keys = hashed(start, start + length) ^ mixed(string[row] + (before[row] - offset).astype(np.uint64))
+        string = mixed(bucket.view(np.uint64))
+        keys = hashed(start, start + width[row]) ^ mixed(string[row] + (before[row] - offset).astype(np.uint64))
         order = np.argsort(keys)
         same = keys[order][1:] == keys[order][:-1]
         tied = np.zeros(len(keys), bool)
@@ -196,12 +221,8 @@ def _tied_suffixes(length: int):
         new = np.concatenate([[True], (row[1:] != row[:-1]) | (offset[1:] != offset[:-1] + 1)])[: len(row)]
         first = np.flatnonzero(new)
         last = np.concatenate([first[1:], [len(row)]])[: len(first)] - 1
-        own = row[first]
-        base = rows["at"].to_numpy()[own] - before[own]
-        yield pa.RecordBatch.from_arrays(
-            [rows["doc"].take(pa.array(own)), pa.array(base + offset[first]), pa.array(base + offset[last] + length)],
-            ["doc", "start", "end"],
-        )
+        own = one[row[first]]
+        yield from spans(docs, own, base[own] + offset[first], base[own] + offset[last] + length)
 
     return run
 
@@ -218,11 +239,15 @@ def repeated_spans(df: DataFrame, length: int) -> DataFrame:
         samples.groupBy("string")
         .agg(F.count(F.lit(1)).alias("n"), F.min("around").alias("low"), F.max("around").alias("high"))
         .where("n > 1")
-        .select(F.bitwise_not("string").alias("inverse"), (F.col("low") == F.col("high")).alias("resolved"))
+        .select(
+            F.bitwise_not("string").alias("inverse"),
+            (F.col("low") == F.col("high")).alias("resolved"),
+            (F.col("n") > HOT).alias("hot"),
+        )
     )
     # The inverse is a new key, so both sides are shuffled for this join and a hot string can be split.
     repeated = samples.join(ranked, F.bitwise_not("string") == F.col("inverse")).select(
-        "doc", F.struct("string", "at", "resolved").alias("place")
+        "doc", F.struct("at", "resolved", "hot").alias("place")
     )
     places = repeated.groupBy("doc").agg(F.collect_list("place").alias("places")).checkpoint()
     reach = length - length // 2
@@ -232,9 +257,9 @@ def repeated_spans(df: DataFrame, length: int) -> DataFrame:
     open_places = places.select("doc", F.filter("places", lambda p: ~p.getField("resolved")).alias("places"))
     edges = (
         df.join(open_places.where(F.size("places") > 0), "doc")
-        .mapInArrow(_surroundings(length), f"string bigint, doc {doc_type}, at bigint, before int, around binary")
-        .repartition("string")
-        .sortWithinPartitions("string")
+        .mapInArrow(_surroundings(length), f"bucket bigint, doc {doc_type}, at bigint, before int, width int, around binary")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
         .mapInArrow(_tied_suffixes(length), f"doc {doc_type}, start bigint, end bigint")
     )
     return resolved.union(edges).groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
