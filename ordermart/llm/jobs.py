@@ -46,8 +46,13 @@ def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_filters.judge(pages, model, SITE_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
 
 
-def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Place every document in one of 16 shards of nearly equal size."""
+def shard_documents(spark: SparkSession, tables_dir: str, map_dir: str | None = None) -> DataFrame:
+    """Place every document in one of 16 shards of nearly equal size.
+
+    The slot map is stored in ``map_dir``, by default a new folder ``slots-*``
+    under the checkpoint folder, so that documents can be looked up by it and
+    later versions can start from it.
+    """
     text = F.col("text")
     documents = _table(spark, tables_dir, "documents").select(
         "doc_id",
@@ -56,7 +61,10 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     keys = ["doc_id", "text_crc32", "size"]
     sizes, counts = sharding.slot_loads(documents, keys, F.col("size"))
-    slot_map = sharding.SlotMap.first(N_SHARDS).rebalanced(sizes)
+    folder = map_dir or f"{checkpoint_dir(spark)}/slots-{uuid.uuid4().hex}"
+    balanced = sharding.SlotMap.first(N_SHARDS).rebalanced(sizes)
+    sharding.save_map(spark, balanced, folder)
+    slot_map = sharding.load_map(spark, folder, balanced.version)
     return sharding.assign(documents, keys, slot_map, counts).select(
         "doc_id",
         "size",
