@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from ordermart.llm import (
     byte_bpe,
+    centroid_clustering,
     decontamination,
+    fill_in_middle,
     line_dedup,
+    minhash_dedup,
     quality_rules,
     sharding,
     simhash_dedup,
@@ -156,3 +159,32 @@ def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that nearly repeat one in an earlier document."""
     return substring_dedup.near_duplicate_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, with how close it lies and how tight the cluster is."""
+    found = centroid_clustering.cluster_vectors(_table(spark, tables_dir, "embeddings"))
+    centroid = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid.alias("centroid_sha256"))
+
+
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of documents with nearly the same phrases that each belongs to; the smallest id of a group is kept."""
+    found = minhash_dedup.near_duplicates(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", "n_shingles", F.col("component").alias("component_id"), (F.col("doc_id") == F.col("component")).alias("kept")
+    )
+
+
+def rearrange_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its middle moved to the end, as digests of the result and of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
