@@ -112,8 +112,8 @@ def _compare_signatures(signatures: list[bytes], least: list[int]) -> Callable[[
     return near
 
 
-def _compare_sets(sets: list[bytes], percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
-    items = [np.frombuffer(data, np.uint64) for data in sets]
+def _compare_sets(texts: list[str], shingle_words: int, percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    items = [shingle_set(text, shingle_words) for text in texts]
     sizes = np.array([len(x) for x in items])
 
     def near(i: int, others: np.ndarray) -> np.ndarray:
@@ -130,8 +130,8 @@ def _compare_sets(sets: list[bytes], percent: int) -> Callable[[int, np.ndarray]
     return near
 
 
-def _links(compare: Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]):
-    """Over rows (part, node, data) sorted by part: the links that connect each part's near rows."""
+def _links(compare: Callable[[list], Callable[[int, np.ndarray], np.ndarray]]):
+    """Over rows (part, node, data) sorted by part and node: the links that connect each part's near rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, nodes, data = None, [], []
@@ -141,13 +141,14 @@ def _links(compare: Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarr
                 if part != now:
                     found += links(nodes, data)
                     now, nodes, data = part, [], []
-                nodes.append(node)
-                data.append(own)
+                if not nodes or node != nodes[-1]:  # a repeated row stands for one set
+                    nodes.append(node)
+                    data.append(own)
             yield rows(found)
             found = []
         yield rows(links(nodes, data))
 
-    def links(nodes: list[int], data: list[bytes]) -> list[tuple[int, int]]:
+    def links(nodes: list[int], data: list) -> list[tuple[int, int]]:
         return [(nodes[i], nodes[j]) for i, j in connecting_links(len(nodes), compare(data))] if len(nodes) > 1 else []
 
     def rows(found: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -157,11 +158,12 @@ def _links(compare: Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarr
     return run
 
 
-def _linked(rows: DataFrame, groups: DataFrame, size: Column, compare) -> DataFrame:
-    """Links (a, b) between near rows (node, data) that share a group of ``groups`` (node, group).
+def _linked(groups: DataFrame, size: Column, with_data: Callable[[DataFrame], DataFrame], compare) -> DataFrame:
+    """Links (a, b) between near nodes that share a group of ``groups`` (node, group).
 
-    ``size`` gives the bytes of a row. A group is dealt into blocks of about
-    BLOCK_BYTES, and any two of its blocks meet in one task.
+    ``size`` gives the bytes of a node, and ``with_data`` adds to a table of
+    nodes the column ``data`` to compare. A group is dealt into blocks of
+    about BLOCK_BYTES, and any two of its blocks meet in one task.
     """
     loads = (
         groups.withColumn("bytes", size)
@@ -177,11 +179,10 @@ def _linked(rows: DataFrame, groups: DataFrame, size: Column, compare) -> DataFr
     dealt = groups.join(loads, "group").select("node", "group", own.alias("own"), F.explode(others).alias("other"))
     part = F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other"))
     return (
-        dealt.select("node", part.alias("part"))
-        .join(rows, "node")
+        with_data(dealt.select("node", part.alias("part")))
         .select("part", "node", "data")
         .repartition("part")
-        .sortWithinPartitions("part")
+        .sortWithinPartitions("part", "node")
         .mapInArrow(_links(compare), "a bigint, b bigint")
         .distinct()
         .checkpoint()
@@ -189,8 +190,8 @@ def _linked(rows: DataFrame, groups: DataFrame, size: Column, compare) -> DataFr
 
 
 def _measured(shingle_words: int):
-    """Over (key, text): size, 128-bit hash, hashed items, bands and signature of each text's shingle set."""
-    names = ["key", "n", "print", "items", "bands", "signature"]
+    """Over (key, h, g, text): size, 128-bit hash, bands and signature of each text's shingle set."""
+    names = ["key", "h", "g", "n", "print", "bands", "signature"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = FACTORS[:BAND_ROWS]
@@ -199,18 +200,17 @@ def _measured(shingle_words: int):
             for text in batch["text"]:
                 items = shingle_set(text.as_py(), shingle_words)
                 if not len(items):
-                    found.append((0, None, None, [], None))
+                    found.append((0, None, [], None))
                     continue
                 least = minimum_hashes(items)
                 bands = mixed((least.reshape(BANDS, BAND_ROWS) * weights).sum(axis=1) + np.arange(BANDS, dtype=np.uint64))
-                data = items.tobytes()
                 signature = mixed(least).astype(np.uint8).tobytes()
-                found.append((len(items), xxhash.xxh3_128_digest(data), data, bands.view(np.int64), signature))
-            kinds = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.binary()]
+                found.append((len(items), xxhash.xxh3_128_digest(items), bands.view(np.int64), signature))
+            kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()]
             columns = [pa.array(c, kind) for c, kind in zip(zip(*found, strict=True), kinds, strict=True)] if found else [
                 pa.array([], kind) for kind in kinds
             ]
-            yield pa.RecordBatch.from_arrays([batch["key"], *columns], names)
+            yield pa.RecordBatch.from_arrays([batch["key"], batch["h"], batch["g"], *columns], names)
 
     return run
 
@@ -230,22 +230,30 @@ def near_duplicates(
     """
     spark = df.sparkSession
     folder = f"{checkpoint_dir(spark)}/minhash-{uuid.uuid4().hex}"
-    docs = df.select(col(key).alias("key"), col(text).alias("text"))
-    schema = f"key {docs.schema['key'].dataType.simpleString()}, n bigint, print binary, items binary, bands array<bigint>, signature binary"
+    # Two hashes name a row; keys may repeat.
+    place = {"h": F.xxhash64(col(key), col(text)), "g": F.hash(col(text), col(key))}
+    docs = df.select(col(key).alias("key"), *[v.alias(k) for k, v in place.items()], col(text).alias("text"))
+    key_type = docs.schema["key"].dataType.simpleString()
+    schema = f"key {key_type}, h bigint, g int, n bigint, print binary, bands array<bigint>, signature binary"
     docs.mapInArrow(_measured(shingle_words), schema).withColumn("node", F.monotonically_increasing_id()).write.parquet(folder)
     rows = spark.read.parquet(folder)
 
     # Equal sets are one node, that of one of their rows.
-    sets = rows.where("n > 0").groupBy("print").agg(F.min("node").alias("node"), F.min("key").alias("least"), F.min("n").alias("n"))
-    sets = sets.checkpoint()
+    sets = rows.where("n > 0").groupBy("print").agg(F.min("node").alias("node"), F.min("key").alias("least")).checkpoint()
     bands = rows.select("node", F.explode("bands").alias("group")).join(sets.select("node"), "node", "left_semi")
+    signatures = rows.select("node", F.col("signature").alias("data"))
     needed = least_matches(percent / 100, miss)
     loose = _linked(
-        rows.select("node", F.col("signature").alias("data")), bands, F.lit(HASHES), lambda data: _compare_signatures(data, needed)
+        bands, F.lit(HASHES), lambda nodes: nodes.join(signatures, "node"), lambda data: _compare_signatures(data, needed)
     )
-    groups = connected_components(loose).withColumnRenamed("component", "group").join(sets.select("node", "n"), "node")
+    # Texts are smaller than their sets, so they are what is shuffled.
+    texts = docs.select("h", "g", F.col("text").alias("data"))
+    groups = connected_components(loose).withColumnRenamed("component", "group").join(rows.select("node", "n"), "node")
     links = _linked(
-        rows.select("node", F.col("items").alias("data")), groups, 8 * F.col("n"), lambda data: _compare_sets(data, percent)
+        groups,
+        8 * F.col("n"),
+        lambda nodes: nodes.join(rows.select("node", "h", "g"), "node").join(texts, ["h", "g"]),
+        lambda data: _compare_sets(data, shingle_words, percent),
     )
 
     members = sets.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
