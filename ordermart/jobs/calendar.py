@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordermart.jobs.inputs import date_id_sql, staged_snapshot, valid_sql
+from ordermart.jobs.inputs import date_id_sql, new_warehouse, staged_snapshot, valid_sql
 from ordermart.operators import calendar
 from ordermart.operators.quality import valid_rows
+from ordermart.plans import legacy
+from ordermart.plans.warehouse import LEGACY, Warehouse
 from ordermart.schemas import LEGACY_NAME_LIMIT, ORDER_REQUIRED
 from ordermart.sources import tables
 
@@ -19,8 +22,12 @@ LEGACY_ORDER_LIMITS = {c: LEGACY_NAME_LIMIT for c in ("city_name", "first_name",
 
 
 def extend_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Calendar rows for every key of the snapshot's valid rows."""
-    return calendar.calendar_rows(staged_snapshot(spark, tables_dir))
+    """The stored calendar after appending every key of the snapshot's valid rows that it lacks."""
+    wh = new_warehouse(spark, "calendar")
+    wh.create("mart", "d_calendar")
+    stored = wh.read("mart", "d_calendar")
+    wh.append("mart", "d_calendar", calendar.new_calendar_rows(stored, staged_snapshot(spark, tables_dir)))
+    return wh.read("mart", "d_calendar")
 
 
 def calendar_compat(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -43,9 +50,28 @@ def observed_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return legacy_timestamps(spark, tables_dir)
 
 
+def _compact_calendar(spark: SparkSession, tables_dir: str) -> Warehouse:
+    wh = new_warehouse(spark, "compact-calendar", LEGACY)
+    wh.create("mart", "d_calendar")
+    legacy.extend_calendar(wh, legacy_timestamps(spark, tables_dir))
+    return wh
+
+
 def extend_compact_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compact calendar rows for every key seen in the legacy feeds."""
-    return calendar.compact_calendar_rows(legacy_timestamps(spark, tables_dir))
+    """The stored compact calendar after appending every key seen in the legacy feeds."""
+    return _compact_calendar(spark, tables_dir).read("mart", "d_calendar")
+
+
+def append_compact_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The filled compact calendar after newly arrived order files; ``is_new`` marks the rows that they added."""
+    wh = _compact_calendar(spark, tables_dir)
+    before = wh.read("mart", "d_calendar").select("date_id", F.lit(False).alias("_new")).checkpoint()
+    orders = valid_rows(tables.order_increments(spark, tables_dir), ORDER_REQUIRED, LEGACY_ORDER_LIMITS)
+    stamps = orders.select(F.col("date_time").alias("ts"))
+    legacy.extend_calendar(wh, stamps)
+    legacy.extend_calendar(wh, stamps)  # the same files again add nothing
+    stored = wh.read("mart", "d_calendar").join(before, "date_id", "left")
+    return stored.select("date_id", "day_num", "month_num", "month_name", "year_num", F.col("_new").isNull().alias("is_new"))
 
 
 def _calendar_sql(compat: bool) -> str:
@@ -107,6 +133,16 @@ WITH stamps AS (
 
 OBSERVED_TIMESTAMPS_SQL = _LEGACY_TIMESTAMPS_SQL + "\nSELECT ts FROM stamps"
 
+APPEND_COMPACT_CALENDAR_SQL = _LEGACY_TIMESTAMPS_SQL + f""",
+held AS (SELECT {date_id_sql('ts')} AS date_id, CAST(min(ts) AS DATE) AS d, false AS is_new FROM stamps GROUP BY 1),
+arrived AS (
+    SELECT {date_id_sql('date_time')} AS date_id, CAST(min(date_time) AS DATE) AS d, true AS is_new
+    FROM order_increments WHERE {valid_sql(LEGACY_NAME_LIMIT)} GROUP BY 1
+)
+SELECT date_id, CAST(day(d) AS SMALLINT) AS day_num, CAST(month(d) AS SMALLINT) AS month_num,
+       monthname(d) AS month_name, CAST(year(d) AS SMALLINT) AS year_num, is_new
+FROM (SELECT * FROM held UNION ALL SELECT * FROM arrived WHERE date_id NOT IN (SELECT date_id FROM held)) k"""
+
 EXTEND_COMPACT_CALENDAR_SQL = _LEGACY_TIMESTAMPS_SQL + f"""
 SELECT date_id, CAST(day(d) AS SMALLINT) AS day_num, CAST(month(d) AS SMALLINT) AS month_num,
        monthname(d) AS month_name, CAST(year(d) AS SMALLINT) AS year_num

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermart.jobs.inputs import (
     FIRST_INCREMENT_DATE,
     SNAPSHOT_DATE,
+    new_warehouse,
     staged_increment_file,
     staged_increments,
     staged_snapshot,
@@ -15,6 +16,7 @@ from ordermart.jobs.inputs import (
 )
 from ordermart.operators import dimensions as dims
 from ordermart.operators.dimensions import CATEGORY, CITY, CUSTOMER, ITEM, DimensionSpec
+from ordermart.plans.warehouse import LEGACY, Warehouse
 from ordermart.sources import tables
 
 # The first increment that renames cities.
@@ -91,8 +93,12 @@ def assign_surrogate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _upsert_job(spark: SparkSession, tables_dir: str, spec: DimensionSpec, date: str) -> DataFrame:
-    dim = backfilled_dimension(spark, tables_dir, spec)
-    return dims.upsert(dim, staged_increment_file(spark, tables_dir, date), spec)[0]
+    """The stored dimension after the backfill and one day's upsert."""
+    wh = new_warehouse(spark, spec.table)
+    wh.overwrite("mart", spec.table, backfilled_dimension(spark, tables_dir, spec))
+    stored = wh.read("mart", spec.table)
+    wh.replace("mart", spec.table, dims.upsert(stored, staged_increment_file(spark, tables_dir, date), spec)[0])
+    return wh.read("mart", spec.table)
 
 
 def upsert_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,10 +114,28 @@ def upsert_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The category dimension from the price feed: the name of each category's earliest observation."""
-    prices = tables.price_log(spark, tables_dir).dropDuplicates()
-    members = dims.first_seen(prices, CATEGORY.key, CATEGORY.attrs)
-    return dims.assign_surrogate_ids(members, [CATEGORY.key]).select("id", CATEGORY.key, *CATEGORY.attrs)
+    """The stored category dimension after the price feed: the name of each category's earliest observation."""
+    return _loaded_categories(spark, tables.price_log(spark, tables_dir).withColumn("day", F.lit("all")))
+
+
+def category_dim_after_price_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored category dimension after loading the price feed day by day: latest names, lasting ids."""
+    return _loaded_categories(spark, tables.price_log(spark, tables_dir).withColumn("day", F.to_date("date_time")))
+
+
+def _loaded_categories(spark: SparkSession, prices: DataFrame) -> DataFrame:
+    wh = new_warehouse(spark, "categories", LEGACY)
+    wh.create("mart", CATEGORY.table)
+    load_categories(wh, prices)
+    return wh.read("mart", CATEGORY.table)
+
+
+def load_categories(wh: Warehouse, prices: DataFrame) -> None:
+    """Loads price observations into the stored categories as if day by day (column ``day``), in one commit."""
+    stored = wh.read("mart", CATEGORY.table)
+    changes, next_id = dims.batch_changes(stored, prices, CATEGORY, "day", wh.next_id(CATEGORY.table))
+    content = dims.with_changes(stored, dims.last_changes(changes, CATEGORY, "day"), CATEGORY)
+    wh.replace_all([("mart", CATEGORY.table, content, False)], {CATEGORY.table: next_id})
 
 
 def loaded_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,3 +231,16 @@ WITH d AS {_first_seen_sql(_SNAPSHOT_VALID, ITEM.key, ITEM.attrs)},
 b AS {_first_seen_sql(_batch_valid(FIRST_INCREMENT_DATE), ITEM.key, ITEM.attrs)}
 SELECT item_id, d.item_name AS old_item_name, b.item_name AS new_item_name
 FROM b JOIN d USING (item_id) WHERE d.item_name IS DISTINCT FROM b.item_name"""
+
+
+CATEGORY_DIM_AFTER_PRICE_BATCHES_SQL = """
+WITH daily AS (
+    SELECT category_id, CAST(date_time AS DATE) AS day, category_name,
+           row_number() OVER (PARTITION BY category_id, CAST(date_time AS DATE)
+                              ORDER BY date_time, id, category_name NULLS FIRST) AS n
+    FROM price_log
+), members AS (
+    SELECT category_id, min(day) AS first_day, arg_max(struct_pack(name := category_name), day) AS last
+    FROM daily WHERE n = 1 GROUP BY category_id
+)
+SELECT row_number() OVER (ORDER BY first_day, category_id) AS id, category_id, last.name AS category_name FROM members"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from ordermart.functions import business_date
 from ordermart.operators import facts
 from ordermart.operators.staging import stage_orders
+from ordermart.plans.warehouse import LIVE, Warehouse
+from ordermart.session import checkpoint_dir
 from ordermart.sources import tables
 
 # The snapshot extract covers business days up to this date; increments
@@ -18,6 +21,12 @@ SNAPSHOT_DATE = "20220614"
 FIRST_INCREMENT_DATE = "20220615"
 
 
+def new_warehouse(spark: SparkSession, purpose: str, layout: str = LIVE) -> Warehouse:
+    """A new, empty warehouse folder under the shared checkpoint folder."""
+    root = f"{checkpoint_dir(spark)}/ordermart/{purpose}-{uuid.uuid4().hex[:12]}"
+    return Warehouse(spark, root, layout)
+
+
 def staged_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The snapshot's loadable rows: valid, copies once, status 'shipped'."""
     return stage_orders(tables.order_snapshot(spark, tables_dir))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.jobs.calendar import LEGACY_ORDER_LIMITS
-from ordermart.jobs.inputs import date_id_sql, valid_sql
-from ordermart.jobs.mart import new_warehouse
+from ordermart.jobs.inputs import date_id_sql, new_warehouse, valid_sql
 from ordermart.operators import facts
 from ordermart.operators.quality import valid_rows
 from ordermart.operators.staging import stage_orders
@@ -27,13 +26,20 @@ def staged_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def activity_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Total clicks per action and timestamp of the site activity feed."""
-    return facts.activity_clicks(staged_activity(spark, tables_dir))
+    """The activity fact after loading the site activity feed: total clicks per action and timestamp."""
+    return _loaded_fact(spark, "f_activity", facts.activity_clicks(staged_activity(spark, tables_dir)))
 
 
 def research_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unsigned quantity and amount per timestamp, item and customer of the order feed."""
-    return facts.research_sales(staged_legacy_orders(spark, tables_dir))
+    """The research fact after loading the order feed: unsigned sums per timestamp, item and customer."""
+    return _loaded_fact(spark, "f_research", facts.research_sales(staged_legacy_orders(spark, tables_dir)))
+
+
+def _loaded_fact(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    wh = new_warehouse(spark, table, LEGACY)
+    wh.create("mart", table)
+    plans_legacy.load_fact(wh, table, rows)
+    return wh.read("mart", table).drop("part_key")
 
 
 def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,6 +40,15 @@ def new_calendar_rows(
     return fresh.select(calendar_columns("date_id", "_day", compat, as_of))
 
 
+def calendar_rows_by_batch(calendar: DataFrame, rows: DataFrame, batch: str, ts: str = "date_time") -> DataFrame:
+    """The calendar rows that each of several batches adds, with its ``batch``, when loaded in that order."""
+    keyed = rows.select(date_id(ts).alias("date_id"), F.struct(F.col(batch), F.col(ts).alias("ts")).alias("_first"))
+    first = keyed.groupBy("date_id").agg(F.min("_first").alias("_first"))
+    fresh = first.join(calendar.select("date_id"), on="date_id", how="left_anti")
+    days = fresh.select("date_id", F.to_date("_first.ts").alias("_day"), F.col(f"_first.{batch}").alias(batch))
+    return days.select(batch, *calendar_columns("date_id", "_day"))
+
+
 def observed_timestamps(*columns: tuple[DataFrame, str | Column]) -> DataFrame:
     """The distinct union of the timestamps of several feeds, as ``ts``."""
     parts = [df.select((F.col(c) if isinstance(c, str) else c).alias("ts")) for df, c in columns]

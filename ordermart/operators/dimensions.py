@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.session import checkpoint_dir
@@ -209,6 +209,46 @@ def upsert(
     return plan_upsert(dim, batch_rows, spec, null_safe).apply(next_id)
 
 
+def batch_changes(
+    dim: DataFrame, rows: DataFrame, spec: DimensionSpec, batch: str, next_id: int
+) -> tuple[DataFrame, int]:
+    """What each of several batches, loaded in the order of ``batch``, changes in a dimension.
+
+    Returns (batch, id, key, attributes) of every member that a batch brings in
+    or shows with other attributes than the batch before, and the next unused
+    id. Only new members carry an id: they are numbered from ``next_id`` by
+    batch and key, as loading the batches one by one would.
+    """
+    seen = first_seen(rows, spec.key, spec.attrs, batch=[batch])
+    old = dim.select(spec.key, F.struct(*spec.attrs).alias("_stored"))
+    # One row per member and batch: a busy member has no more rows here than any other.
+    order = Window.partitionBy(spec.key).orderBy(batch)
+    now = F.struct(*spec.attrs)
+    before = F.coalesce(F.lag(now).over(order), F.col("_stored"))
+    states = seen.join(old, spec.key, "left").withColumn("_before", before).where(~now.eqNullSafe(F.col("_before")))
+    columns = [batch, spec.key, *spec.attrs]
+    fresh, added = number_rows(states.where("_before is null").select(columns), [batch, spec.key], start=next_id - 1)
+    changed = states.where("_before is not null").select(F.lit(None).cast("bigint").alias("id"), *columns)
+    return changed.unionByName(fresh), next_id + added
+
+
+def last_changes(changes: DataFrame, spec: DimensionSpec, batch: str) -> DataFrame:
+    """The outcome of all batches of ``batch_changes``, as the changes of one."""
+    last = changes.groupBy(spec.key).agg(
+        F.max("id").alias("id"), F.max(F.struct(batch, F.struct(*spec.attrs).alias("attrs"))).alias("_last")
+    )
+    return last.select("id", spec.key, *[F.col(f"_last.attrs.{a}").alias(a) for a in spec.attrs])
+
+
+def with_changes(dim: DataFrame, changes: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The dimension after one batch of ``batch_changes``, by a single join; never deletes."""
+    new = changes.select(spec.key, F.struct("id", *spec.attrs).alias("_new"))
+    joined = dim.join(new, spec.key, "full_outer")
+    hit = F.col("_new").isNotNull()
+    attrs = [F.when(hit, F.col(f"_new.{a}")).otherwise(F.col(a)).alias(a) for a in spec.attrs]
+    return joined.select(F.coalesce("id", "_new.id").alias("id"), spec.key, *attrs)
+
+
 def latest_members(
     batches: DataFrame,
     spec: DimensionSpec,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ordermart.functions import partition_key
 from ordermart.operators import calendar, dimensions, facts, quality
 from ordermart.operators.dimensions import CITY, CUSTOMER, ITEM
+from ordermart.plans.loads import fact_replacement, touched_partitions
 from ordermart.plans.warehouse import LEGACY, Warehouse
 from ordermart.schemas import (
     ACTIVITY_REQUIRED,
@@ -81,6 +82,20 @@ def backfill(wh: Warehouse, feeds: dict[str, DataFrame], prices: DataFrame | Non
     return wh.read("mart", "f_daily_sales").drop("part_key")
 
 
+def load_fact(wh: Warehouse, table: str, rows: DataFrame) -> None:
+    """Loads a batch's rows into a legacy fact: stored rows at the batch's ``date_id`` values go, all others stay."""
+    keys = rows.select("date_id").distinct()
+    parts = touched_partitions(keys)
+    if parts:
+        added = rows.withColumn("part_key", partition_key("date_id"))
+        wh.replace_all([fact_replacement(wh, table, added, keys, parts)])
+
+
+def extend_calendar(wh: Warehouse, timestamps: DataFrame) -> None:
+    """Appends the compact calendar rows that ``timestamps`` (column ``ts``) add; stored rows never change."""
+    wh.append("mart", "d_calendar", calendar.new_compact_calendar_rows(wh.read("mart", "d_calendar"), timestamps))
+
+
 def retype_columns(df: DataFrame, changes: dict[str, str]) -> DataFrame:
     """Retypes columns in place; integer day keys become timestamps through their text.
 

@@ -9,15 +9,18 @@ repeats safely.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermart.functions import partition_key
 from ordermart.operators import calendar, dimensions, facts, quality
 from ordermart.operators.dimensions import CITY, CUSTOMER, ITEM
 from ordermart.operators.staging import stage_orders
-from ordermart.plans.warehouse import LoadInterrupted, Warehouse
+from ordermart.plans.warehouse import LoadInterrupted, Warehouse, together
 from ordermart.schemas import (
     DATE,
     INCREMENT_FEED,
@@ -107,58 +110,136 @@ def _next_after(rows: DataFrame, floor: int) -> int:
     return max(floor, int(top or 0) + 1)
 
 
+@dataclass
+class PlannedIncrements:
+    """What each of several increment files changes in the mart, worked out together and stored.
+
+    ``weeks`` lists the fact partitions that each file touches. ``top_ids``
+    has, for each table that a file changes, the largest id it brings in, if any.
+    """
+
+    folder: str
+    schemas: dict[str, T.StructType] = field(default_factory=dict)
+    weeks: dict[str, list[int]] = field(default_factory=dict)
+    top_ids: dict[str, dict[str, int | None]] = field(default_factory=dict)
+
+    def next_ids(self, wh: Warehouse, files: list[str]) -> dict[str, int]:
+        """The first unused ids once these files are applied."""
+        tops = {table: max([top.get(name) or 0 for name in files]) for table, top in self.top_ids.items()}
+        return {table: max(wh.next_id(table), top + 1) for table, top in tops.items()}
+
+    def all_rows(self, wh: Warehouse, table: str) -> DataFrame:
+        return wh.spark.read.schema(self.schemas[table]).parquet(f"{self.folder}/{table}")
+
+    def rows(self, wh: Warehouse, table: str, file_name: str) -> DataFrame:
+        return self.all_rows(wh, table).filter(F.col("file_name") == file_name).drop("file_name")
+
+
+def plan_increments(wh: Warehouse, staged: DataFrame) -> PlannedIncrements:
+    """Plans the load of staged rows of one or more files (``file_name``), to be applied in name order.
+
+    File names begin with the business date. Each step handles all files in
+    one job, so that applying a file only writes what it changes.
+    """
+    plan = PlannedIncrements(f"{wh.root}/_work/increments-{uuid.uuid4().hex}")
+
+    def write(table: str, rows: DataFrame) -> DataFrame:
+        rows.hint("rebalance", F.col("file_name")).write.partitionBy("file_name").parquet(f"{plan.folder}/{table}")
+        plan.schemas[table] = rows.schema
+        return plan.all_rows(wh, table)
+
+    def plan_dimension(spec: dimensions.DimensionSpec) -> None:
+        changes, _ = dimensions.batch_changes(
+            wh.read("mart", spec.table), staged, spec, "file_name", wh.next_id(spec.table)
+        )
+        stored = write(spec.table, changes)
+        plan.top_ids[spec.table] = dict(map(tuple, stored.groupBy("file_name").agg(F.max("id")).collect()))
+
+    def plan_fact() -> None:
+        first = wh.next_id(FACT)
+        stored = write(FACT, _with_fact_keys(facts.net_sales(staged, batch=["file_name"]).drop("date_time"), first))
+        found = stored.groupBy("file_name").agg(F.collect_set("part_key").alias("weeks"), F.max("id").alias("top"))
+        files = found.collect()
+        plan.weeks.update((r.file_name, sorted(r.weeks)) for r in files)
+        plan.top_ids[FACT] = {r.file_name: r.top for r in files}
+
+    def plan_calendar() -> None:
+        write("d_calendar", calendar.calendar_rows_by_batch(wh.read("mart", "d_calendar"), staged, "file_name"))
+
+    wh.state()
+    together(plan_fact, plan_calendar, *[lambda s=spec: plan_dimension(s) for spec in (ITEM, CUSTOMER, CITY)])
+    return plan
+
+
+def apply_planned(wh: Warehouse, plan: PlannedIncrements, file_name: str, stop_after: str | None = None) -> bool:
+    """Applies one planned file; returns whether it had loadable rows.
+
+    Changed dimensions and the fact are committed together, so a load stopped
+    part way is either finished by ``Warehouse.recover`` or not visible.
+    Calendar rows are only ever added, and a rerun adds only keys still
+    missing, so their append needs no commit.
+    """
+    parts = plan.weeks.get(file_name)
+    if not parts:
+        return False
+    _stop("staging", stop_after)
+    changes = []
+    for spec in (ITEM, CUSTOMER, CITY):
+        if file_name in plan.top_ids[spec.table]:
+            changed = plan.rows(wh, spec.table, file_name)
+            changes.append(("mart", spec.table, dimensions.with_changes(wh.read("mart", spec.table), changed, spec), False))
+    added = plan.rows(wh, FACT, file_name)
+    changes.append(fact_replacement(wh, FACT, added, added.select("date_id"), parts))
+    new_days = plan.rows(wh, "d_calendar", file_name)
+    wh.replace_all(
+        changes,
+        plan.next_ids(wh, [file_name]),
+        stop_after="work" if stop_after == "d_calendar" else stop_after,
+        beside=[lambda: wh.append("mart", "d_calendar", new_days)],
+    )
+    return True
+
+
+def apply_at_once(wh: Warehouse, plan: PlannedIncrements) -> None:
+    """Applies every planned file in one commit; the mart ends as after applying them one by one."""
+    parts = sorted({week for weeks in plan.weeks.values() for week in weeks})
+    if not parts:
+        return
+    changes = []
+    for spec in (ITEM, CUSTOMER, CITY):
+        if plan.top_ids[spec.table]:
+            last = dimensions.last_changes(plan.all_rows(wh, spec.table), spec, "file_name")
+            changes.append(("mart", spec.table, dimensions.with_changes(wh.read("mart", spec.table), last, spec), False))
+    net = plan.all_rows(wh, FACT)
+    keys = net.groupBy("date_id").agg(F.max("file_name").alias("file_name"))
+    added = net.join(keys, ["date_id", "file_name"], "left_semi")
+    changes.append(fact_replacement(wh, FACT, added, keys, parts))
+    new_days = plan.all_rows(wh, "d_calendar").drop("file_name")
+    wh.replace_all(changes, plan.next_ids(wh, list(plan.weeks)), beside=[lambda: wh.append("mart", "d_calendar", new_days)])
+
+
 def apply_increment(
     wh: Warehouse,
     rows: DataFrame,
     batch: str,
     business_date: _dt.date | str | None = None,
     stop_after: str | None = None,
-    prepare: bool = True,
-    quarantined: bool = False,
 ) -> bool:
     """Loads one daily increment into the mart; returns whether it had loadable rows.
 
     Stages the batch (signing refunds), upserts the item, customer and city
-    dimensions in that order, appends unseen calendar keys, and rewrites only
-    the fact partitions the batch touches: the rows at its exact ``date_id`` values
-    are replaced by its net rows, other times of those days survive. The
-    three dimensions and the fact are committed together, so a load stopped
-    part way is either finished by ``Warehouse.recover`` or not visible.
-    ``prepare=False`` skips the table and recovery checks, and
-    ``quarantined=True`` the quarantine write, when a caller has already
-    done them for a series of loads.
+    dimensions, appends unseen calendar keys, and rewrites only the fact
+    partitions the batch touches: the rows at its exact ``date_id`` values
+    are replaced by its net rows, other times of those days survive.
     """
-    if prepare:
-        wh.ensure()
-        wh.recover()
-    if not quarantined:
-        quarantine(wh, rows, batch)
-    wh.overwrite("staging", "user_order_log", _staged(rows, business_date))
-    staged = wh.read("staging", "user_order_log")
-    keys = facts.batch_date_keys(staged)
-    # The touched partitions: a handful per batch, used for partition
-    # pruning. A batch without loadable rows touches none and changes nothing.
-    parts = touched_partitions(keys)
-    if not parts:
-        return False
-    _stop("staging", stop_after)
-    changes, next_ids = [], {}
-    for spec in (ITEM, CUSTOMER, CITY):
-        planned = dimensions.plan_upsert(wh.read("mart", spec.table), staged, spec)
-        # A dimension the batch neither extends nor changes is left as it is.
-        if not planned.is_noop():
-            table, next_ids[spec.table] = planned.apply(wh.next_id(spec.table))
-            changes.append(("mart", spec.table, table, False))
-
-    first = wh.next_id(FACT)
-    added = _with_fact_keys(facts.net_sales(staged), first)
-    changes.append(fact_replacement(wh, FACT, added, keys, parts))
-    # Calendar rows are only ever added, and a rerun adds only keys still
-    # missing, so the append needs no commit of its own.
-    wh.append("mart", "d_calendar", calendar.new_calendar_rows(wh.read("mart", "d_calendar"), staged))
-    _stop("d_calendar", stop_after)
-    wh.replace_all(changes, next_ids, ids_from_content={FACT: first}, stop_after=stop_after)
-    return True
+    wh.ensure()
+    wh.recover()
+    together(
+        lambda: quarantine(wh, rows, batch),
+        lambda: wh.overwrite("staging", "user_order_log", _staged(rows, business_date)),
+    )
+    staged = wh.read("staging", "user_order_log").withColumn("file_name", F.lit(batch))
+    return apply_planned(wh, plan_increments(wh, staged), batch, stop_after)
 
 
 def fact_replacement(

@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +74,17 @@ RETENTION_VIEW = "f_customer_retention"
 _ESCAPED = re.compile(r"[\x00-\x1f\x7f\"#%'*/:=?\\{\[\]^]")
 
 
+def together(*steps: Callable[[], object]) -> list:
+    """Runs independent Spark jobs at the same time and returns their results; fails if one of them does.
+
+    A daily load has many small jobs, which leave most of a cluster idle one by one.
+    """
+    if len(steps) < 2:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [job.result() for job in [pool.submit(step) for step in steps]]
+
+
 class LoadInterrupted(RuntimeError):
     """A load stopped on request after a named step."""
 
@@ -171,44 +183,48 @@ class Warehouse:
         self,
         changes: list[tuple[str, str, DataFrame, bool]],
         next_ids: dict[str, int] | None = None,
-        ids_from_content: dict[str, int] | None = None,
         stop_after: str | None = None,
+        beside: Iterable[Callable[[], object]] = (),
     ) -> None:
         """Replaces several tables as one commit.
 
         Each new content is written to its work table first. Then a pending
         commit listing every table is recorded, the tables are overwritten
-        from their work tables in the given order, and the commit is marked
-        done together with the updated id sequences. Work tables stay until
-        the next commit of their table, so ``recover`` can always finish an
-        interrupted commit. ``ids_from_content`` maps tables whose next id is
-        taken from the largest ``id`` written (at least the given floor).
-        ``stop_after`` stops the commit once the named table is overwritten,
-        leaving it pending for ``recover``.
+        from their work tables, and the commit is marked done together with
+        the updated id sequences. Work tables stay until the next commit of
+        their table, so ``recover`` can always finish an interrupted commit.
+        ``beside`` holds writes that need no commit and may run along with
+        the work tables. ``stop_after`` stops the commit once the named table
+        and those before it are overwritten, leaving it pending for ``recover``.
         """
-        next_ids = dict(next_ids or {})
-        for namespace, table, df, _ in changes:
+
+        def write(namespace: str, table: str, df: DataFrame) -> None:
             _, partition = self.spec(namespace, table)
             data = self._prepare(namespace, table, df)
-            work = self.work_path(namespace, table)
-            self._writer(data, partition, "overwrite", dynamic=False).parquet(work)
-            if ids_from_content and table in ids_from_content:
-                top = self.spark.read.parquet(work).agg(F.max("id")).first()[0]
-                next_ids[table] = max(ids_from_content[table], int(top or 0) + 1)
+            self._writer(data, partition, "overwrite", dynamic=False).parquet(self.work_path(namespace, table))
+
+        together(*beside, *[lambda c=change: write(*c[:3]) for change in changes])
+        if stop_after == "work":
+            raise LoadInterrupted("stopped before the commit")
         state = self.state()
-        state["next_ids"].update(next_ids)
+        state["next_ids"].update(next_ids or {})
         state["pending"] = [[ns, t, bool(p)] for ns, t, _, p in changes]
         self._save_state(state)
         self._finish(state, stop_after)
 
     def _finish(self, state: dict, stop_after: str | None = None) -> None:
-        for namespace, table, partitions_only in state["pending"] or []:
+        def copy(namespace: str, table: str, partitions_only: bool) -> None:
             schema, partition = self.spec(namespace, table)
             work = self.spark.read.schema(schema).parquet(self.work_path(namespace, table))
             writer = self._writer(work, partition, "overwrite", dynamic=partitions_only)
             writer.parquet(self.path(namespace, table))
-            if stop_after == table:
-                raise LoadInterrupted(f"stopped after overwriting {namespace}.{table}")
+
+        pending = state["pending"] or []
+        names = [table for _, table, _ in pending]
+        stops = stop_after in names
+        together(*[lambda c=change: copy(*c) for change in pending[: names.index(stop_after) + 1 if stops else None]])
+        if stops:
+            raise LoadInterrupted(f"stopped after overwriting {stop_after}")
         state["pending"] = None
         self._save_state(state)
 
@@ -272,13 +288,17 @@ class Warehouse:
             self.overwrite(namespace, table, self._empty(namespace, table))
         self._save_state({"pending": None, "next_ids": {}})
 
+    def create(self, namespace: str, table: str) -> None:
+        """Creates one table empty, unless it exists."""
+        if not self.exists(namespace, table):
+            self.overwrite(namespace, table, self._empty(namespace, table))
+
     def ensure(self) -> None:
         """Creates the tables of the layout that do not exist yet."""
         if self._state_exists():
             return
         for namespace, table in self.tables:
-            if not self.exists(namespace, table):
-                self.overwrite(namespace, table, self._empty(namespace, table))
+            self.create(namespace, table)
 
     def reset_mart(self) -> None:
         """Empties every mart table, facts before dimensions, keeping the schemas."""
@@ -306,15 +326,17 @@ class Warehouse:
         return out
 
     # -- views -----------------------------------------------------------
-    def publish_retention_view(self, name: str = RETENTION_VIEW, compat: bool = False) -> str:
+    def publish_retention_view(self, name: str = RETENTION_VIEW, compat: bool = False, lasting: bool = False) -> str:
         """Registers the weekly retention report as a view over the current sales fact.
 
         The view is stored as SQL text, so every read re-lists the fact's
         files and reflects the loads made after publication. Publishing again
-        replaces it.
+        replaces it. A ``lasting`` view goes to the catalog, where every
+        session finds it; give each warehouse a name of its own there. Others
+        end with the session.
         """
         from ordermart.plans.views import retention_view_sql
 
         sql = retention_view_sql(self.path("mart", "f_sales"), compat)
-        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
+        self.spark.sql(f"CREATE OR REPLACE {'' if lasting else 'TEMPORARY '}VIEW {name} AS {sql}")
         return name

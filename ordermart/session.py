@@ -21,13 +21,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Work tables, stream checkpoints and warehouses created by the jobs live
     under it, so every executor can reach them and they survive the loss of
-    any one machine. When the session names none, a folder inside the
-    session's warehouse location (``spark.sql.warehouse.dir``, shared by
-    definition) is used and set as the checkpoint folder.
+    any one machine. A session that names none raises an error: any default
+    could be the disk of a single machine.
     """
     found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        found = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ordermart_checkpoints"
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(found)
     return found.rstrip("/")
