@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -82,22 +83,28 @@ def backfill(
     is created by its own overwrite. Returns the stored fact.
     """
     wh.recover()
-    quarantine(wh, snapshot, batch)
-    wh.overwrite("staging", "user_order_log", _staged(snapshot, business_date))
+    together(
+        lambda: quarantine(wh, snapshot, batch),
+        lambda: wh.overwrite("staging", "user_order_log", _staged(snapshot, business_date)),
+    )
     staged = wh.read("staging", "user_order_log")
     _stop("staging", stop_after)
     # The new mart holds no increment yet, so a later catch-up must apply every landed file again.
     wh.spark.createDataFrame([], LEDGER).write.mode("overwrite").parquet(ledger_path(wh))
     wh.reset_mart()
     next_ids = {}
-    for spec in (ITEM, CITY, CUSTOMER):
+
+    def load_dimension(spec: dimensions.DimensionSpec) -> None:
         members = dimensions.first_seen(staged, spec.key, spec.attrs)
         numbered, count = dimensions.number_rows(members, [spec.key])
         wh.overwrite("mart", spec.table, numbered)
         next_ids[spec.table] = count + 1
-        _stop(spec.table, stop_after)
-    wh.overwrite("mart", "d_calendar", calendar.calendar_rows(staged))
-    _stop("d_calendar", stop_after)
+
+    together(
+        lambda: wh.overwrite("mart", "d_calendar", calendar.calendar_rows(staged)),
+        *[lambda s=spec: load_dimension(s) for spec in (ITEM, CITY, CUSTOMER)],
+    )
+    _stop("dimensions", stop_after)
     wh.overwrite("mart", FACT, _with_fact_keys(facts.sales_lines(staged), wh.next_id(FACT)))
     next_ids[FACT] = _next_after(wh.read("mart", FACT), wh.next_id(FACT))
     wh.set_next_ids(next_ids)
@@ -171,8 +178,14 @@ def plan_increments(wh: Warehouse, staged: DataFrame) -> PlannedIncrements:
     return plan
 
 
-def apply_planned(wh: Warehouse, plan: PlannedIncrements, file_name: str, stop_after: str | None = None) -> bool:
-    """Applies one planned file; returns whether it had loadable rows.
+def apply_planned(
+    wh: Warehouse,
+    plan: PlannedIncrements,
+    file_name: str,
+    stop_after: str | None = None,
+    record: Callable[[], object] = lambda: None,
+) -> bool:
+    """Applies one planned file, then calls ``record``; returns whether it had loadable rows.
 
     Changed dimensions and the fact are committed together, so a load stopped
     part way is either finished by ``Warehouse.recover`` or not visible.
@@ -181,6 +194,7 @@ def apply_planned(wh: Warehouse, plan: PlannedIncrements, file_name: str, stop_a
     """
     parts = plan.weeks.get(file_name)
     if not parts:
+        record()
         return False
     _stop("staging", stop_after)
     changes = []
@@ -196,6 +210,7 @@ def apply_planned(wh: Warehouse, plan: PlannedIncrements, file_name: str, stop_a
         plan.next_ids(wh, [file_name]),
         stop_after="work" if stop_after == "d_calendar" else stop_after,
         beside=[lambda: wh.append("mart", "d_calendar", new_days)],
+        record=record,
     )
     return True
 
@@ -254,7 +269,7 @@ def fact_replacement(
     """
     schema, _ = wh.spec("mart", table)
     columns = schema.fieldNames()
-    current = wh.read("mart", table).filter(F.col("part_key").isin(parts))
+    current = wh.read_partitions("mart", table, parts).filter(F.col("part_key").isin(parts))
     survivors = facts.surviving_rows(current, keys)
     return ("mart", table, survivors.select(columns).unionByName(rows.select(columns)), True)
 

@@ -117,6 +117,16 @@ class Warehouse:
         schema, _ = self.spec(namespace, table)
         return self.spark.read.schema(schema).parquet(self.path(namespace, table))
 
+    def read_partitions(self, namespace: str, table: str, values: list[int]) -> DataFrame:
+        """The table's partitions of these values; the folders of all others are not even listed."""
+        schema, partition = self.spec(namespace, table)
+        root = self.path(namespace, table)
+        folders = f"{root}/{partition}={{{','.join(map(str, values))}}}"
+        try:
+            return self.spark.read.schema(schema).option("basePath", root).parquet(folders)
+        except AnalysisException:  # none of them exists yet
+            return self._empty(namespace, table)
+
     def exists(self, namespace: str, table: str) -> bool:
         try:
             self.read(namespace, table)
@@ -185,6 +195,7 @@ class Warehouse:
         next_ids: dict[str, int] | None = None,
         stop_after: str | None = None,
         beside: Iterable[Callable[[], object]] = (),
+        record: Callable[[], object] = lambda: None,
     ) -> None:
         """Replaces several tables as one commit.
 
@@ -194,7 +205,8 @@ class Warehouse:
         the updated id sequences. Work tables stay until the next commit of
         their table, so ``recover`` can always finish an interrupted commit.
         ``beside`` holds writes that need no commit and may run along with
-        the work tables. ``stop_after`` stops the commit once the named table
+        the work tables, and ``record`` is called once all tables are in
+        place. ``stop_after`` stops the commit once the named table
         and those before it are overwritten, leaving it pending for ``recover``.
         """
 
@@ -210,9 +222,11 @@ class Warehouse:
         state["next_ids"].update(next_ids or {})
         state["pending"] = [[ns, t, bool(p)] for ns, t, _, p in changes]
         self._save_state(state)
-        self._finish(state, stop_after)
+        self._finish(state, stop_after, record)
 
-    def _finish(self, state: dict, stop_after: str | None = None) -> None:
+    def _finish(
+        self, state: dict, stop_after: str | None = None, record: Callable[[], object] = lambda: None
+    ) -> None:
         def copy(namespace: str, table: str, partitions_only: bool) -> None:
             schema, partition = self.spec(namespace, table)
             work = self.spark.read.schema(schema).parquet(self.work_path(namespace, table))
@@ -226,7 +240,7 @@ class Warehouse:
         if stops:
             raise LoadInterrupted(f"stopped after overwriting {stop_after}")
         state["pending"] = None
-        self._save_state(state)
+        together(record, lambda: self._save_state(state))
 
     # -- commit state and id sequences -----------------------------------
     def _state_path(self) -> str:
@@ -304,8 +318,9 @@ class Warehouse:
         """Empties every mart table, facts before dimensions, keeping the schemas."""
         tables = self.mart_tables()
         ordered = [t for t in tables if t.startswith("f_")] + [t for t in tables if not t.startswith("f_")]
-        for table in ordered:
-            self.overwrite("mart", table, self._empty("mart", table))
+        n_facts = sum(t.startswith("f_") for t in tables)
+        for group in (ordered[:n_facts], ordered[n_facts:]):
+            together(*[lambda t=table: self.overwrite("mart", t, self._empty("mart", t)) for table in group])
         state = self.state()
         if state["pending"]:
             state["pending"] = None
