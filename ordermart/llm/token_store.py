@@ -16,12 +16,14 @@ in the shard is recognised by its fingerprint.
 from __future__ import annotations
 
 import os
+import string
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,8 +31,10 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.columns import col
 
-BATCH_CHARS = 2_000_000
-CACHED_WORDS, CACHED_BYTES = 300_000, 40
+BATCH_BYTES = 2_000_000
+CACHED_WORDS, CACHED_BYTES = 600_000, 40
+JOINED_WORDS = 500
+PUNCTUATION = string.punctuation.encode()
 READ_BYTES = 16_000_000
 
 
@@ -129,43 +133,79 @@ class WordEncoder:
         with files.open_input_stream(path) as stream:
             self.tokenizer = Tokenizer.from_str(stream.read().decode())
         self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
         self.cache: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Packed little-endian ids of every text, without special tokens."""
-        found, waiting, size = [], [], 0
-        for text in texts:
-            data = text.encode()
-            # The tokenizer lower-cases; doing it here for A-Z saves entries. Special tokens are told apart by case.
-            waiting.append((data if b"<|" in data else data.lower()).split())
-            size += len(text)
-            if size >= BATCH_CHARS:
-                found += self._finish(waiting)
-                waiting, size = [], 0
-        return found + self._finish(waiting)
-
-    def _finish(self, texts: list[list[bytes]]) -> list[bytes]:
-        words = set().union(*texts)
-        new = words - self.cache.keys()
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+        first = 0
+        while first < len(texts):
+            done = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, done + BATCH_BYTES, "right")))
+            yield from self._encode_part(texts[first:last])
+            first = last
+
+    def _encode_part(self, texts: pa.Array) -> Iterator[bytes]:
+        # The tokenizer lower-cases; doing it here for A-Z saves entries. Special tokens are told apart by case.
+        special = pc.match_substring(texts, "<|")
+        words = pc.ascii_split_whitespace(pc.if_else(special, texts, pc.ascii_lower(texts)))
+        offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))])
+        numbered = words.flatten().cast(pa.binary()).dictionary_encode()
+        # Each distinct word is looked up once; its ids are then copied to all its places together.
+        found = self._known(numbered.dictionary.to_pylist())
+        sizes = np.array([len(ids) for ids in found], np.int64) // np.dtype(self.width).itemsize
+        starts, places = np.cumsum(sizes) - sizes, numbered.indices.to_numpy()
+        counts = sizes[places]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        source = np.repeat(starts[places] - ends[:-1], counts) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(found), self.width)[source]
+        cuts = ends[offsets].tolist()
+        yield from (ids[i:j].tobytes() for i, j in zip(cuts, cuts[1:]))
+
+    def _known(self, words: list[bytes]) -> list[bytes]:
+        """Packed ids of distinct words."""
+        new = {word for word in words if word not in self.cache}
         if len(self.cache) + len(new) > CACHED_WORDS:  # keep what is in use
-            self.cache = {word: self.cache[word] for word in words - new}
-        # A single full stop or comma after a letter is a token of its own.
-        ended = [word for word in new if word[-1:] in (b".", b",") and word[-2:-1].isalpha() and b"<|" not in word]
-        self._learn(new.difference(ended).union((b".", b","), (word[:-1] for word in ended)) - self.cache.keys())
-        self.cache.update((word, self.cache[word[:-1]] + self.cache[word[-1:]]) for word in ended)
-        packed = [b"".join(map(self.cache.__getitem__, words)) for words in texts]
+            self.cache = {word: self.cache[word] for word in words if word not in new}
+        # Punctuation after an ASCII letter, up to the end of the word, is encoded apart from what is before it.
+        ended = {}
+        for word in new:
+            head = word.rstrip(PUNCTUATION)
+            if len(head) < len(word) and head[-1:].isalpha() and b"<|" not in word:
+                ended[word] = head, word[len(head) :]
+        self._learn(new.difference(ended).union(*ended.values()) - self.cache.keys())
+        self.cache.update((word, self.cache[head] + self.cache[tail]) for word, (head, tail) in ended.items())
+        found = [self.cache[word] for word in words]
         for word in new:
             if len(word) > CACHED_BYTES:
                 del self.cache[word]
-                self.cache.pop(word[:-1], None)
-        return packed
+                self.cache.pop(ended.get(word, (word,))[0], None)
+        return found
 
     def _learn(self, words: set[bytes]) -> None:
-        new = list(words)
+        """Encodes new words; those of letters alone many at a time, told apart by the tokens that end a word."""
+        plain, new = [], []
+        for word in words:
+            text = word.decode()
+            (plain if text.isalpha() else new).append((word, text))
+        for start in range(0, len(plain), 10_000):
+            parts = [plain[i : i + JOINED_WORDS] for i in range(start, min(start + 10_000, len(plain)), JOINED_WORDS)]
+            joined = [" ".join(text for _, text in part) for part in parts]
+            for part, found in zip(parts, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False), strict=True):
+                ids = np.array(found.ids, self.width)
+                ends = (np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize
+                if len(ends) != len(part):  # some letters fall apart when they are normalised
+                    new += part
+                    continue
+                data, ends = ids.tobytes(), ends.tolist()
+                self.cache.update((word, data[a:b]) for (word, _), a, b in zip(part, [0, *ends], ends))
         for start in range(0, len(new), 10_000):
             part = new[start : start + 10_000]
-            found = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-            self.cache.update((word, np.array(e.ids, self.width).tobytes()) for word, e in zip(part, found, strict=True))
+            found = self.tokenizer.encode_batch_fast([text for _, text in part], add_special_tokens=False)
+            self.cache.update((word, np.array(e.ids, self.width).tobytes()) for (word, _), e in zip(part, found, strict=True))
 
 
 @lru_cache(maxsize=1)
@@ -201,7 +241,7 @@ def write_store(
         end = np.array([end_id], encoder.width).tobytes()
         with files.open_output_stream(f"{path}/{name}.ids") as out:
             for batch in batches:
-                for ids in encoder.encode(batch["text"].to_pylist()):
+                for ids in encoder.encode(batch["text"]):
                     out.write(ids + end)
                     counts.append(len(ids) // len(end) + 1)
                 keys.append(batch["key"])
