@@ -160,6 +160,11 @@ def failures(measured: Column, rules: Sequence[Rule]) -> Column:
     return F.filter(F.array(*[F.when(rule.broken(measured), rule.name) for rule in rules]), lambda x: x.isNotNull())
 
 
+def fit(text: Column, base: Sequence[Rule] = BASE_RULES, rules: Sequence[Rule] = PROSE_RULES) -> Column:
+    """True for a text that breaks no rule; as a filter, it measures each text once."""
+    return bind(measures(text), lambda measured: F.size(failures(measured, [*base, *rules])) == 0)
+
+
 def judge(
     df: DataFrame, text: str = "text", base: Sequence[Rule] = BASE_RULES, rules: Sequence[Rule] = PROSE_RULES
 ) -> DataFrame:
