@@ -13,16 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm import decontamination, jobs, line_dedup, quality_rules, simhash_dedup
+from ordermart.llm.columns import packed, unpacked
 from ordermart.session import checkpoint_dir
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break a quality rule."""
-    return quality_rules.judge(docs).where("kept").select(*docs.columns)
+    """Drop documents that break a quality rule; a null or empty text breaks one."""
+    return docs.where(quality_rules.fit(F.col("text")))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds; drop documents that have nothing else."""
+    """Cut passages that an earlier document holds; drop documents that have nothing else.
+
+    Rows equal in id and text are cut alike.
+    """
     left = line_dedup.remove_repeated_lines(docs)
     return (
         left.where(~((F.col("n_removed_lines") > 0) & (F.col("text").rlike(r"^[ \t-\r]*$"))))
@@ -32,20 +36,29 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the smallest id of each near-duplicate group."""
-    groups = simhash_dedup.near_duplicates(docs, shingle_words=3, max_distance=3)
-    return docs.join(groups.where("doc_id <> component").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate group, that of the smallest id.
+
+    Every row counts for itself, also where ids repeat or are null. Texts
+    without words form a group of their own.
+    """
+    checkpoint_dir(spark)
+    number = F.monotonically_increasing_id()
+    rows = packed(docs, number=number).checkpoint()
+    named = rows.select(F.struct("row.doc_id", "number").alias("place"), F.col("row.text").alias("text"))
+    groups = simhash_dedup.near_duplicates(named, key="place", shingle_words=3, max_distance=3)
+    later = groups.where("place <> component").select("place.number")
+    return unpacked(rows.join(later, "number", "left_anti"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text."""
+    """Drop documents of which a twentieth or more is benchmark text; texts without words stay."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     found = decontamination.find_benchmark_text(docs, benchmark)
     return found.where(~decontamination.contaminated()).select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of the remaining documents, as counts and digests."""
+    """Token ids of the remaining documents, as counts and digests; a null text has none."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return jobs.token_digests(docs)
 
