@@ -11,7 +11,7 @@ from ordermart.operators import facts
 from ordermart.operators.quality import valid_rows
 from ordermart.operators.staging import stage_orders
 from ordermart.plans import legacy as plans_legacy
-from ordermart.plans.warehouse import LEGACY
+from ordermart.plans.warehouse import LEGACY, LoadInterrupted
 from ordermart.schemas import ACTIVITY_REQUIRED, LEGACY_NAME_LIMIT
 from ordermart.sources import tables
 
@@ -56,11 +56,13 @@ _LEGACY_DAILY_SQL = f"""
 SELECT {date_id_sql('date_time')} AS date_id, item_id, customer_id, {{price}}
        CAST(sum(quantity) AS BIGINT) AS quantity,
        CAST(sum(payment_amount) AS DECIMAL(10,2)) AS {{amount}}
-FROM (SELECT DISTINCT * FROM order_snapshot WHERE {valid_sql(LEGACY_NAME_LIMIT)}) o
+FROM (SELECT DISTINCT * FROM {{orders}} WHERE {valid_sql(LEGACY_NAME_LIMIT)}) o
 GROUP BY date_time, item_id, customer_id"""
 
-RESEARCH_SALES_SQL = _LEGACY_DAILY_SQL.format(price="", amount="amount")
-DAILY_SALES_SQL = _LEGACY_DAILY_SQL.format(price="CAST(NULL AS DECIMAL(10,2)) AS price,", amount="payment_amount")
+RESEARCH_SALES_SQL = _LEGACY_DAILY_SQL.format(price="", amount="amount", orders="order_snapshot")
+DAILY_SALES_SQL = _LEGACY_DAILY_SQL.format(
+    price="CAST(NULL AS DECIMAL(10,2)) AS price,", amount="payment_amount", orders="order_snapshot"
+)
 
 
 def _legacy_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -84,6 +86,25 @@ def legacy_multi_feed_backfill(spark: SparkSession, tables_dir: str) -> DataFram
     return plans_legacy.backfill(wh, feeds, tables.price_log(spark, tables_dir), "snapshot")
 
 
+def legacy_mart_after_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three legacy facts after a backfill that failed half way and was run again."""
+    wh = new_warehouse(spark, "legacy-rerun", LEGACY)
+    feeds = _legacy_feeds(spark, tables_dir)
+    try:
+        plans_legacy.backfill(wh, feeds, None, "snapshot", stop_after="f_daily_sales")
+    except LoadInterrupted:
+        plans_legacy.backfill(wh, feeds, None, "snapshot")
+    return plans_legacy.fact_rows(wh)
+
+
+def legacy_facts_after_new_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three legacy facts after newly arrived order files replaced the sales at their timestamps."""
+    wh = new_warehouse(spark, "legacy-orders", LEGACY)
+    plans_legacy.backfill(wh, _legacy_feeds(spark, tables_dir), None, "snapshot")
+    plans_legacy.load_new_orders(wh, tables.order_increments(spark, tables_dir), "increments")
+    return plans_legacy.fact_rows(wh)
+
+
 def retype_legacy_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The legacy research staging table after its day key moves from an integer to a timestamp.
 
@@ -123,6 +144,23 @@ SELECT 'research',
 
 LEGACY_MULTI_FEED_BACKFILL_SQL = DAILY_SALES_SQL
 
+_FACT_ROWS_SQL = f"""
+SELECT t.table_name, date_id, item_id, customer_id, CAST(NULL AS BIGINT) AS activity_id, quantity, amount
+FROM ({{sales}}) s, (VALUES ('f_daily_sales'), ('f_research')) t(table_name)
+UNION ALL
+SELECT 'f_activity', date_id, NULL, NULL, activity_id, click_number, NULL FROM ({ACTIVITY_CLICKS_SQL}) a"""
+
+LEGACY_MART_AFTER_RERUN_SQL = _FACT_ROWS_SQL.format(sales=RESEARCH_SALES_SQL)
+
+_NEW_SALES_SQL = _LEGACY_DAILY_SQL.format(price="", amount="amount", orders="order_increments")
+
+LEGACY_FACTS_AFTER_NEW_ORDERS_SQL = _FACT_ROWS_SQL.format(
+    sales=f"""
+    SELECT * FROM ({RESEARCH_SALES_SQL}) held
+    WHERE date_id NOT IN (SELECT date_id FROM ({_NEW_SALES_SQL}) arrived)
+    UNION ALL {_NEW_SALES_SQL}"""
+)
+
 # The migration restores the feed: research days are at midnight, so the
 # day key round trip loses nothing.
 RETYPE_LEGACY_COLUMNS_SQL = """

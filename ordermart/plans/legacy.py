@@ -15,7 +15,7 @@ from ordermart.functions import partition_key
 from ordermart.operators import calendar, dimensions, facts, quality
 from ordermart.operators.dimensions import CITY, CUSTOMER, ITEM
 from ordermart.plans.loads import fact_replacement, touched_partitions
-from ordermart.plans.warehouse import LEGACY, Warehouse
+from ordermart.plans.warehouse import LEGACY, LoadInterrupted, Warehouse
 from ordermart.schemas import (
     ACTIVITY_REQUIRED,
     LEGACY_NAME_LIMIT,
@@ -54,11 +54,20 @@ def stage_feeds(wh: Warehouse, feeds: dict[str, DataFrame], batch: str) -> DataF
     return wh.spark.createDataFrame(counts, "feed string, staged_rows bigint, quarantined_rows bigint")
 
 
-def backfill(wh: Warehouse, feeds: dict[str, DataFrame], prices: DataFrame | None, batch: str) -> DataFrame:
+def backfill(
+    wh: Warehouse,
+    feeds: dict[str, DataFrame],
+    prices: DataFrame | None,
+    batch: str,
+    stop_after: str | None = None,
+) -> DataFrame:
     """Rebuilds the legacy mart from the staged feeds; returns the daily sales fact.
 
     The compact calendar takes the timestamps of the staged orders, of all
-    activity and price rows and of the research figures.
+    activity and price rows and of the research figures. The mart is emptied
+    first, so running the load again after a failure leaves nothing of the
+    failed run. ``stop_after`` stops it once the named fact is written, to
+    rehearse such a failure.
     """
     stage_feeds(wh, feeds, batch)
     wh.reset_mart()
@@ -79,16 +88,63 @@ def backfill(wh: Warehouse, feeds: dict[str, DataFrame], prices: DataFrame | Non
         ("f_research", facts.research_sales(orders)),
     ):
         wh.overwrite("mart", table, rows.withColumn("part_key", partition_key("date_id")))
+        if table == stop_after:
+            raise LoadInterrupted(f"stopped after {table}")
     return wh.read("mart", "f_daily_sales").drop("part_key")
 
 
 def load_fact(wh: Warehouse, table: str, rows: DataFrame) -> None:
     """Loads a batch's rows into a legacy fact: stored rows at the batch's ``date_id`` values go, all others stay."""
-    keys = rows.select("date_id").distinct()
+    _load_facts(wh, {table: rows}, rows)
+
+
+def _load_facts(wh: Warehouse, batch: dict[str, DataFrame], keyed: DataFrame) -> None:
+    """Loads rows into several facts as one commit; ``keyed`` holds the ``date_id`` values to replace in each."""
+    keys = keyed.select("date_id").distinct()
     parts = touched_partitions(keys)
     if parts:
-        added = rows.withColumn("part_key", partition_key("date_id"))
-        wh.replace_all([fact_replacement(wh, table, added, keys, parts)])
+        added = {table: rows.withColumn("part_key", partition_key("date_id")) for table, rows in batch.items()}
+        wh.replace_all([fact_replacement(wh, table, rows, keys, parts) for table, rows in added.items()])
+
+
+def load_new_orders(wh: Warehouse, orders: DataFrame, batch: str) -> None:
+    """Loads newly arrived order files into a filled legacy mart.
+
+    Members and timestamps that the mart has not seen are appended to its
+    dimensions; stored members stay as they are. Then the daily sales and
+    research facts change in one commit: rows at the batch's timestamps give
+    way to the batch's sums, rows at other times of the same day survive. The
+    activity fact belongs to another feed and is left alone. Loading a batch
+    again, also after a failure at any step, ends in the same mart.
+    """
+    stage_feeds(wh, {"order": orders}, batch)
+    staged = wh.read("staging", "user_order_log")
+    for spec in (ITEM, CITY, CUSTOMER):
+        members = dimensions.first_seen(staged, spec.key, spec.attrs)
+        fresh = dimensions.unseen_members(members, wh.read("mart", spec.table), spec.key)
+        first = wh.next_id(spec.table)
+        wh.append("mart", spec.table, dimensions.assign_surrogate_ids(fresh, [spec.key], start=first - 1))
+    extend_calendar(wh, calendar.observed_timestamps((staged, "date_time")))
+    sales = facts.daily_sales(staged)
+    _load_facts(wh, {"f_daily_sales": sales, "f_research": facts.research_sales(staged)}, sales)
+
+
+def fact_rows(wh: Warehouse) -> DataFrame:
+    """All rows of the three legacy facts under common columns; those that a fact lacks are null."""
+    columns = {
+        "f_daily_sales": {"quantity": "quantity", "amount": "payment_amount"},
+        "f_activity": {"activity_id": "activity_id", "quantity": "click_number"},
+        "f_research": {"quantity": "quantity", "amount": "amount"},
+    }
+    types = {"item_id": "bigint", "customer_id": "bigint", "activity_id": "bigint", "quantity": "bigint",
+             "amount": "decimal(10,2)"}
+    parts = []
+    for table, own in columns.items():
+        if table != "f_activity":
+            own = own | {"item_id": "item_id", "customer_id": "customer_id"}
+        values = [(F.col(own[c]) if c in own else F.lit(None)).cast(t).alias(c) for c, t in types.items()]
+        parts.append(wh.read("mart", table).select(F.lit(table).alias("table_name"), "date_id", *values))
+    return parts[0].union(parts[1]).union(parts[2])
 
 
 def extend_calendar(wh: Warehouse, timestamps: DataFrame) -> None:
