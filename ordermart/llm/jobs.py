@@ -53,8 +53,8 @@ def shard_documents(spark: SparkSession, tables_dir: str, map_dir: str | None =
     """Place every document in one of 16 shards of nearly equal size.
 
     The slot map is stored in ``map_dir``, by default a new folder ``slots-*``
-    under the checkpoint folder, so that documents can be looked up by it and
-    later versions can start from it.
+    under the checkpoint folder, so that documents can be looked up by it. A
+    map already stored there is edited, so that most documents stay in place.
     """
     text = F.col("text")
     documents = _table(spark, tables_dir, "documents").select(
@@ -65,9 +65,7 @@ def shard_documents(spark: SparkSession, tables_dir: str, map_dir: str | None =
     keys = ["doc_id", "text_crc32", "size"]
     sizes, counts = sharding.slot_loads(documents, keys, F.col("size"))
     folder = map_dir or f"{checkpoint_dir(spark)}/slots-{uuid.uuid4().hex}"
-    balanced = sharding.SlotMap.first(N_SHARDS).rebalanced(sizes)
-    sharding.save_map(spark, balanced, folder)
-    slot_map = sharding.load_map(spark, folder, balanced.version)
+    slot_map = sharding.rebalance_stored(spark, folder, sizes, N_SHARDS)
     return sharding.assign(documents, keys, slot_map, counts).select(
         "doc_id",
         "size",

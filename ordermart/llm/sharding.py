@@ -12,6 +12,7 @@ from bisect import bisect_right, insort
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -79,6 +80,23 @@ def load_map(spark: SparkSession, folder: str, version: int | None = None) -> Sl
     return SlotMap(row["version"], row["n_shards"], tuple(row["shards"]))
 
 
+def rebalance_stored(spark: SparkSession, folder: str, slot_bytes: Sequence[int], n_shards: int) -> SlotMap:
+    """Edit the newest stored map for the given loads, or store a first one; returns the version now in force.
+
+    A new version is written only if some slot moves or a shard is added.
+    """
+    try:
+        stored = load_map(spark, folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = None
+    edited = (stored or SlotMap.first(n_shards, len(slot_bytes))).rebalanced(slot_bytes, n_shards)
+    if stored is None or (edited.shards, edited.n_shards) != (stored.shards, stored.n_shards):
+        save_map(spark, edited, folder)
+    return load_map(spark, folder)
+
+
 def virtual_slot(keys: Sequence[str], n_slots: int = N_SLOTS) -> Column:
     return F.pmod(F.xxhash64(*[col(k) for k in keys]), F.lit(n_slots)).cast("int")
 
