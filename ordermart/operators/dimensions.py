@@ -241,12 +241,16 @@ def last_changes(changes: DataFrame, spec: DimensionSpec, batch: str) -> DataFra
 
 
 def with_changes(dim: DataFrame, changes: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """The dimension after one batch of ``batch_changes``, by a single join; never deletes."""
-    new = changes.select(spec.key, F.struct("id", *spec.attrs).alias("_new"))
-    joined = dim.join(new, spec.key, "full_outer")
-    hit = F.col("_new").isNotNull()
-    attrs = [F.when(hit, F.col(f"_new.{a}")).otherwise(F.col(a)).alias(a) for a in spec.attrs]
-    return joined.select(F.coalesce("id", "_new.id").alias("id"), spec.key, *attrs)
+    """The dimension after one batch of ``batch_changes``; never deletes.
+
+    Members with an id are new and are added, the others replace stored
+    attributes. A small batch goes to the stored members, which stay in place.
+    """
+    changed = F.col("_new").isNotNull()
+    new = changes.where("id is null").select(spec.key, F.struct(*spec.attrs).alias("_new"))
+    attrs = [F.when(changed, F.col(f"_new.{a}")).otherwise(F.col(a)).alias(a) for a in spec.attrs]
+    stored = dim.join(new, spec.key, "left").select("id", spec.key, *attrs)
+    return stored.unionByName(changes.where("id is not null").select("id", spec.key, *spec.attrs))
 
 
 def latest_members(

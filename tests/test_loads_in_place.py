@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ordermart.operators import staging
+from ordermart.operators import dimensions, staging
 
 
 def _rows(df):
@@ -21,3 +21,13 @@ def test_only_copied_rows_are_moved(spark, monkeypatch):
     assert _rows(staging.without_copies(single.union(copied))) == expected
     monkeypatch.setattr(staging, "MOST_COPIED", 0)
     assert _rows(staging.without_copies(single.union(copied))) == expected
+
+
+def test_stored_members_stay_in_place(spark, tmp_path):
+    stored = spark.range(1, 1001, 1, 4).select("id", F.col("id").alias("item_id"), F.lit("old").alias("item_name"))
+    rows = [(None, 7, "new"), (None, 8, None), (1001, 2000, "fresh")]
+    spark.createDataFrame(rows, "id long, item_id long, item_name string").coalesce(1).write.parquet(str(tmp_path / "changes"))
+    changes = spark.read.parquet(str(tmp_path / "changes"))
+    found = [tuple(r) for r in dimensions.with_changes(stored, changes, dimensions.ITEM).collect()]
+    names = {7: "new", 8: None}
+    assert found == [(i, i, names.get(i, "old")) for i in range(1, 1001)] + [(1001, 2000, "fresh")]
