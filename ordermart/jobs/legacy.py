@@ -32,7 +32,7 @@ def activity_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def research_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The research fact after loading the order feed: unsigned sums per timestamp, item and customer."""
-    return _loaded_fact(spark, "f_research", facts.research_sales(staged_legacy_orders(spark, tables_dir)))
+    return _loaded_fact(spark, "f_research", facts.research_sales(daily_sales(spark, tables_dir)))
 
 
 def _loaded_fact(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:

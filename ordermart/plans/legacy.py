@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ordermart.functions import partition_key
 from ordermart.operators import calendar, dimensions, facts, quality
 from ordermart.operators.dimensions import CITY, CUSTOMER, ITEM
+from ordermart.operators.staging import without_copies
 from ordermart.plans.loads import fact_replacement, touched_partitions
 from ordermart.plans.warehouse import LEGACY, LoadInterrupted, Warehouse
 from ordermart.schemas import (
@@ -47,7 +48,7 @@ def stage_feeds(wh: Warehouse, feeds: dict[str, DataFrame], batch: str) -> DataF
         table, required, limits = FEEDS[feed]
         tagged = quality.with_rejection_reason(df, required, limits)
         wh.overwrite_partition("staging", f"{table}_rejects", batch, tagged.filter(F.col("reason").isNotNull()))
-        wh.overwrite("staging", table, tagged.filter(F.col("reason").isNull()).drop("reason").dropDuplicates())
+        wh.overwrite("staging", table, without_copies(tagged.filter(F.col("reason").isNull()).drop("reason")))
         staged = wh.read("staging", table).count()
         quarantined = wh.read("staging", f"{table}_rejects").filter(F.col("batch") == batch).count()
         counts.append((feed, staged, quarantined))
@@ -81,13 +82,15 @@ def backfill(
     if prices is not None:
         stamps.append((prices, "date_time"))
     wh.overwrite("mart", "d_calendar", calendar.compact_calendar_rows(calendar.observed_timestamps(*stamps)))
-    # The mart was emptied above, so each fact is written straight from its batch.
-    for table, rows in (
-        ("f_daily_sales", facts.daily_sales(orders)),
-        ("f_activity", facts.activity_clicks(activity)),
-        ("f_research", facts.research_sales(orders)),
+    # The mart was emptied above, so each fact is written straight from its batch;
+    # the research fact holds the sums just stored, which lie by week already.
+    # Each is planned only when its turn comes: a table is read as it was when its plan was made.
+    for table, rows, placed in (
+        ("f_daily_sales", lambda: facts.daily_sales(orders), False),
+        ("f_activity", lambda: facts.activity_clicks(activity), False),
+        ("f_research", lambda: facts.research_sales(wh.read("mart", "f_daily_sales")), True),
     ):
-        wh.overwrite("mart", table, rows.withColumn("part_key", partition_key("date_id")))
+        wh.overwrite("mart", table, rows().withColumn("part_key", partition_key("date_id")), placed)
         if table == stop_after:
             raise LoadInterrupted(f"stopped after {table}")
     return wh.read("mart", "f_daily_sales").drop("part_key")
@@ -126,7 +129,7 @@ def load_new_orders(wh: Warehouse, orders: DataFrame, batch: str) -> None:
         wh.append("mart", spec.table, dimensions.assign_surrogate_ids(fresh, [spec.key], start=first - 1))
     extend_calendar(wh, calendar.observed_timestamps((staged, "date_time")))
     sales = facts.daily_sales(staged)
-    _load_facts(wh, {"f_daily_sales": sales, "f_research": facts.research_sales(staged)}, sales)
+    _load_facts(wh, {"f_daily_sales": sales, "f_research": facts.research_sales(sales)}, sales)
 
 
 def fact_rows(wh: Warehouse) -> DataFrame:

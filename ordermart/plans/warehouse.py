@@ -161,10 +161,13 @@ class Warehouse:
             out = out.hint("rebalance", F.col(partition))
         return out
 
-    def overwrite(self, namespace: str, table: str, df: DataFrame) -> None:
-        """Replaces a table with content that does not read the table itself."""
+    def overwrite(self, namespace: str, table: str, df: DataFrame, placed: bool = False) -> None:
+        """Replaces a table with content that does not read the table itself.
+
+        ``placed`` rows come from a table of the same partitions and are written where they are.
+        """
         _, partition = self.spec(namespace, table)
-        data = self._prepare(namespace, table, df)
+        data = self._conformed(namespace, table, df) if placed else self._prepare(namespace, table, df)
         self._writer(data, partition, "overwrite", dynamic=False).parquet(self.path(namespace, table))
 
     def overwrite_partitions(self, namespace: str, table: str, df: DataFrame) -> None:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ordermart.operators import dimensions, staging
+from ordermart.operators import dimensions, facts, staging
+from ordermart.plans.warehouse import LEGACY, Warehouse
 
 
 def _rows(df):
@@ -31,3 +32,17 @@ def test_stored_members_stay_in_place(spark, tmp_path):
     found = [tuple(r) for r in dimensions.with_changes(stored, changes, dimensions.ITEM).collect()]
     names = {7: "new", 8: None}
     assert found == [(i, i, names.get(i, "old")) for i in range(1, 1001)] + [(1001, 2000, "fresh")]
+
+
+def test_research_fact_holds_the_stored_sums(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "legacy"), LEGACY)
+    week = 7 * 86400
+    sales = spark.range(40).selectExpr(
+        f"id * {week} AS date_id", "id AS item_id", "1L AS customer_id", "id AS quantity", "2.5BD AS payment_amount",
+        "CAST(id * 7 AS INT) AS part_key",
+    )
+    wh.overwrite("mart", "f_daily_sales", sales)
+    research = facts.research_sales(wh.read("mart", "f_daily_sales"))
+    wh.overwrite("mart", "f_research", research.withColumn("part_key", F.expr("CAST(date_id / 86400 AS INT)")), placed=True)
+    stored = wh.read("mart", "f_research").select("date_id", "item_id", "quantity", F.col("amount").cast("double"), "part_key")
+    assert _rows(stored) == sorted(((i * week, i, i, 2.5, i * 7) for i in range(40)), key=repr)
