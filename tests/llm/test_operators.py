@@ -121,6 +121,18 @@ def test_exact_passage_is_found_behind_earlier_variants(spark):
     assert all(pairs.get((100 * n + 51, 100 * n + 50)) == (0, 52) for n in range(20))
 
 
+def test_passage_is_linked_to_every_similar_one(spark):
+    # Made-up passages: the third text is similar to both before it, which are less similar to each other.
+    words = [f"w{i}" for i in range(50)]
+    texts = [["x", *words[1:]], [*words[:49], "y"], words]
+    hashes = [substring_dedup.shingled(" ".join(text))[0].astype(np.uint32) for text in texts]
+    found = {(i, j) for i, j, _ in substring_dedup.similar_passages([1, 2, 3], hashes, 46, 0.8)}
+    assert found == {(1, 0), (2, 0), (2, 1)}
+    table = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    linked = {(r.doc_id, r.other) for r in substring_dedup.near_duplicate_passages(table).collect()}
+    assert linked == {(1, 0), (2, 0), (2, 1)}
+
+
 def test_similar_passages_against_brute_force(spark):
     # Made-up texts: passages with words changed, a phrase repeated over and over, rows of equal id, odd rows.
     pick = random.Random(7)
