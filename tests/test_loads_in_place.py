@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow.dataset
 from pyspark.sql import functions as F
 
 from ordermart.operators import dimensions, facts, staging
+from ordermart.plans import loads
 from ordermart.plans.warehouse import LEGACY, Warehouse
 
 
@@ -46,3 +48,25 @@ def test_research_fact_holds_the_stored_sums(spark, tmp_path):
     wh.overwrite("mart", "f_research", research.withColumn("part_key", F.expr("CAST(date_id / 86400 AS INT)")), placed=True)
     stored = wh.read("mart", "f_research").select("date_id", "item_id", "quantity", F.col("amount").cast("double"), "part_key")
     assert _rows(stored) == sorted(((i * week, i, i, 2.5, i * 7) for i in range(40)), key=repr)
+
+
+def test_fact_rows_are_numbered_where_they_are_written(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "mart"))
+    orders = spark.range(0, 400, 1, 4).selectExpr(
+        "id", "timestamp_ntz '2022-01-03 00:00:00' + make_dt_interval(id % 7) AS date_time", "1L AS city_id",
+        "'c' AS city_name", "id AS customer_id", "'f' AS first_name", "'l' AS last_name", "id AS item_id",
+        "'i' AS item_name", "1L AS quantity", "CAST(2.5 AS DECIMAL(10,2)) AS payment_amount",
+    )
+    fact = loads.backfill(wh, orders)
+    rows, ids, lowest, highest = fact.agg(F.count("id"), F.count_distinct("id"), F.min("id"), F.max("id")).first()
+    assert rows == ids == highest - lowest + 1 == 400
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "mart"))
+    items = spark.range(100).selectExpr("id", "id AS item_id", "'name' AS item_name")
+    wh.overwrite("mart", "d_item", items)
+    wh.replace("mart", "d_item", wh.read("mart", "d_item").where("id < 50"))
+    stored = pyarrow.dataset.dataset(wh.path("mart", "d_item"), format="parquet", exclude_invalid_files=True)
+    columns = [f.metadata.row_group(0).column(0) for f in stored.get_fragments() if f.metadata.num_rows]
+    assert columns and {c.compression for c in columns} == {"ZSTD"}
