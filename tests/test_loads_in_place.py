@@ -70,3 +70,23 @@ def test_stored_tables_are_compressed_with_zstd(spark, tmp_path):
     stored = pyarrow.dataset.dataset(wh.path("mart", "d_item"), format="parquet", exclude_invalid_files=True)
     columns = [f.metadata.row_group(0).column(0) for f in stored.get_fragments() if f.metadata.num_rows]
     assert columns and {c.compression for c in columns} == {"ZSTD"}
+
+
+def test_a_run_of_commits_writes_a_changed_table_once_each(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "mart"))
+    wh.initialize()
+
+    def in_folder() -> int:
+        return spark.read.schema(wh.spec("mart", "d_item")[0]).parquet(wh.path("mart", "d_item")).count()
+
+    seen = []
+    for n in (1, 2, 3):
+        added = spark.range(n, n + 1).selectExpr("id", "id AS item_id", "'name' AS item_name")
+        wh.replace_all([("mart", "d_item", wh.read("mart", "d_item").union(added), False)], more=True)
+        seen.append((wh.read("mart", "d_item").count(), in_folder()))
+    # Every other commit is written to the table's own folder, and none is copied there.
+    assert seen == [(1, 0), (2, 2), (3, 2)]
+    later = Warehouse(spark, wh.root)
+    assert later.read("mart", "d_item").count() == 3
+    assert later.recover() == ["mart.d_item"]
+    assert in_folder() == later.read("mart", "d_item").count() == 3
