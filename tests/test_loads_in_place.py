@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow.dataset
 from pyspark.sql import functions as F
 
-from ordermart.operators import dimensions, facts, staging
+from ordermart.operators import dimensions, facts, quality, staging
 from ordermart.plans import loads
 from ordermart.plans.warehouse import LEGACY, Warehouse
 
@@ -90,3 +90,17 @@ def test_a_run_of_commits_writes_a_changed_table_once_each(spark, tmp_path):
     assert later.read("mart", "d_item").count() == 3
     assert later.recover() == ["mart.d_item"]
     assert in_folder() == later.read("mart", "d_item").count() == 3
+
+
+def test_orphans_are_found_without_shuffling_the_fact(spark, monkeypatch):
+    rows = [(1, 1, 5), (1, 1, 5), (2, 9, 5), (9, 9, 6), (None, 1, 5), (2, 1, 6)]
+    fact = spark.createDataFrame(rows, "customer_id long, item_id long, quantity long")
+    customers = spark.createDataFrame([(1,), (2,), (2,), (None,)], "customer_id long")
+    items = spark.createDataFrame([(1,), (2,)], "item_id long")
+    references = [("customer", customers, "customer_id"), ("item", items, "item_id")]
+    expected = sorted([(2, 9, 5, "item"), (9, 9, 6, "customer"), (None, 1, 5, "customer")], key=repr)
+    found = quality.orphan_rows(fact, references)
+    assert _rows(found) == expected
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(quality, "MOST_ABSENT", 0)
+    assert _rows(quality.orphan_rows(fact, references)) == expected
