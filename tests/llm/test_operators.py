@@ -133,6 +133,30 @@ def test_passage_is_linked_to_every_similar_one(spark):
     assert linked == {(1, 0), (2, 0), (2, 1)}
 
 
+def test_passages_with_moved_words_against_brute_force():
+    # Made-up shingles: one stretch in which single places are left out, added, changed or moved.
+    pick, shortest, texts = random.Random(3), 10, []
+    for n in range(40):
+        text = list(range(19))
+        for k in range(n % 4):
+            at = pick.randrange(len(text))
+            text[at : at + pick.randrange(2)] = [1000 * n + k + 100] * pick.randrange(2)
+        turn = pick.choice([0, 0, 5])
+        texts.append(np.array(text[turn:] + text[:turn], np.uint32))
+    passages = [[set(t[a : a + shortest].tolist()) for a in range(len(t) - shortest + 1)] for t in texts]
+    docs = [n // 2 for n in range(40)]
+    wanted = {
+        (i, j, a)
+        for i in range(40)
+        for j in range(i)
+        if docs[j] < docs[i]
+        for a, own in enumerate(passages[i])
+        if any(len(own & other) >= 0.8 * len(own | other) for other in passages[j])
+    }
+    found = substring_dedup.similar_passages(docs, texts, shortest, 0.8)
+    assert {(i, j, a) for i, j, starts in found for a in starts.tolist()} == wanted
+
+
 def test_similar_passages_against_brute_force(spark):
     # Made-up texts: passages with words changed, a phrase repeated over and over, rows of equal id, odd rows.
     pick = random.Random(7)
